@@ -62,11 +62,11 @@ def session_partials(events: DataFrame, spec: LogSpec = DEFAULT_SPEC,
     """First aggregation level: one row per (user, session).
 
     ``feature_mask`` selects the rows that feed features (default all);
-    ``label_mask`` the rows that may set the label (default all).  NULL
-    sessionId is one session.
+    ``label_mask`` the rows that may set the label (default all); a mask that
+    is NULL for a row excludes it.  NULL sessionId is one session.
     """
-    fm = F.coalesce(feature_mask, F.lit(True)) if feature_mask is not None else F.lit(True)
-    lm = F.coalesce(label_mask, F.lit(True)) if label_mask is not None else F.lit(True)
+    fm = F.coalesce(feature_mask, F.lit(False)) if feature_mask is not None else F.lit(True)
+    lm = F.coalesce(label_mask, F.lit(False)) if label_mask is not None else F.lit(True)
     label_event = label_event or spec.cancel_event
     ts = F.col(spec.ts)
     play = fm & page_is(spec.page, spec.play_event)
