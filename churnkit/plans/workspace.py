@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import time
 import uuid
 
@@ -23,14 +24,19 @@ class WorkspaceError(RuntimeError):
 
 
 def output_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local-mode session without it
+    (a laptop or a test) gets a fresh temporary folder as its checkpoint dir.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise WorkspaceError(
             "spark.checkpoint.dir is not set: set it to a folder shared by the cluster")
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="churnkit-shared-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def dataset_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
