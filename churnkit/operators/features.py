@@ -122,7 +122,9 @@ def user_features(events: DataFrame, fill: bool = True, spec: LogSpec = DEFAULT_
                   label_event: str | None = None,
                   feature_mask: Column | None = None,
                   label_mask: Column | None = None,
-                  already_clean: bool = False) -> DataFrame:
+                  already_clean: bool = False,
+                  index: DataFrame | None = None,
+                  keep_gender: bool = False) -> DataFrame:
     """The user table: label plus six behavioural features.
 
     Columns ``userId, label, avg_play_hour, gender_dum, days_active, n_sessions,
@@ -133,12 +135,16 @@ def user_features(events: DataFrame, fill: bool = True, spec: LogSpec = DEFAULT_
     ``feature_mask`` / ``label_mask`` restrict which rows feed the features and
     the label, which gives leak-free tables with a time cutoff; users are those
     with at least one feature row, and the gender index is fit on feature rows.
+    ``index`` supplies a gender index fit elsewhere (for example on a whole log
+    when only some users are recomputed); ``keep_gender`` adds the raw gender.
     """
     clean = events if already_clean else clean_events(events, spec)
     sessions = session_partials(clean, spec, feature_mask, label_mask, label_event)
     users = user_aggregates(sessions, spec)
-    index_rows = clean if feature_mask is None else clean.where(feature_mask)
-    index = gender_index(index_rows, spec)
+    if index is None:
+        index_rows = clean if feature_mask is None else clean.where(feature_mask)
+        index = gender_index(index_rows, spec)
+    extra = [F.col("gender")] if keep_gender else []
     table = attach_gender_index(users, index).select(
         F.col(spec.user).alias("userId"),
         F.col("label").cast("int"),
@@ -148,6 +154,7 @@ def user_features(events: DataFrame, fill: bool = True, spec: LogSpec = DEFAULT_
         F.col("n_sessions").cast("bigint"),
         F.col("avg_sess_songs").cast("double"),
         F.col("n_errors").cast("bigint"),
+        *extra,
     )
     return fill_features(table) if fill else table
 

@@ -93,3 +93,22 @@ def write_table(spark: SparkSession, tables_dir: str, name: str, df: DataFrame,
 def read_latest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
     path = latest_run(spark, tables_dir, name)
     return spark.read.parquet(path) if path else None
+
+
+def all_runs(spark: SparkSession, tables_dir: str, name: str) -> list[str]:
+    """Paths of every registered run of ``name``, oldest first."""
+    reg = _registry(spark, tables_dir)
+    try:
+        runs = spark.read.parquet(reg)
+    except Exception:
+        return []
+    rows = (runs.where(F.col("name") == name).select("path", "created").distinct()
+            .orderBy("created", "path").collect())
+    return [r["path"] for r in rows]
+
+
+def read_runs(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """Union of several runs of one table; an empty DataFrame of ``schema`` when none."""
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -71,3 +71,6 @@ FEATURE_COLUMNS: tuple[str, ...] = (
     "avg_sess_songs",
     "n_errors",
 )
+
+# Columns of the user table, in order.
+USER_TABLE_COLUMNS: tuple[str, ...] = ("userId", "label") + FEATURE_COLUMNS
