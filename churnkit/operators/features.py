@@ -84,6 +84,40 @@ def session_partials(events: DataFrame, spec: LogSpec = DEFAULT_SPEC,
     )
 
 
+def merge_partials(partials: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
+    """Combine several partial rows of the same (user, session) into one.
+
+    Session partials are sums, minima, maxima and flags, so partials of old
+    and new events merge exactly; this is what lets a stream update a user's
+    features from the user's session rows instead of the whole log.
+    """
+    return partials.groupBy(spec.user, spec.session).agg(
+        *[F.sum(c).alias(c) for c in ("n_events", "n_plays", "n_songs", "hour_sum",
+                                        "n_timed_plays", "n_errors")],
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.max("has_label_event").alias("has_label_event"), F.max("gender").alias("gender"))
+
+
+def index_from_counts(counts: DataFrame) -> DataFrame:
+    """Gender index from ``(gender, n_events)`` rows; counts of one value are summed first."""
+    totals = counts.groupBy("gender").agg(F.sum("n_events").alias("n_events"))
+    w = Window.orderBy(F.col("gender").isNull(), F.desc("n_events"), F.asc("gender"))
+    return totals.select("gender", F.col("n_events").cast("bigint"),
+                         (F.row_number().over(w) - 1).cast("double").alias("gender_index"))
+
+
+def features_from_partials(partials: DataFrame, index: DataFrame, fill: bool = True,
+                           spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
+    """The user table (with raw gender) from session partials and a gender index."""
+    users = user_aggregates(partials, spec)
+    table = attach_gender_index(users, index).select(
+        F.col(spec.user).alias("userId"), F.col("label").cast("int"),
+        F.col("avg_play_hour").cast("double"), F.col("gender_dum").cast("double"),
+        F.col("days_active").cast("int"), F.col("n_sessions").cast("bigint"),
+        F.col("avg_sess_songs").cast("double"), F.col("n_errors").cast("bigint"), F.col("gender"))
+    return fill_features(table) if fill else table
+
+
 def user_aggregates(sessions: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """Second level: one row per user with a feature row, label and raw gender."""
     featured = F.col("n_events") > 0

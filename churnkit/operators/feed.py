@@ -17,11 +17,13 @@ field names match exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnkit.spec import LOG_FIELDS
+from churnkit.spec import LOG_COLUMNS, LOG_FIELDS
 
 REQUIRED_FIELDS = ("userId", "ts", "page")
 # Variant type names accepted for each log type.
@@ -111,3 +113,30 @@ def infer_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.count_if(~F.is_variant_null("value")).alias("n_non_null"))
         .withColumn("log_type", fixed_type[F.col("field")])
         .withColumn("in_log_schema", F.col("log_type").isNotNull()))
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> object:
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+
+
+def new_distinct_events(candidates: DataFrame, log: DataFrame) -> DataFrame:
+    """Distinct candidate events equal (all 18 fields, NULL = NULL) to no log row.
+
+    The candidates are few.  Their ``ts`` range becomes a scan filter on the
+    log (Parquet row groups outside it are skipped), then a semi-join on
+    (userId, ts) against the candidates' keys cuts the log down; adaptive
+    execution broadcasts the small key side, so the log is not shuffled.  The
+    final anti-join runs between two small inputs.
+    """
+    cand = candidates.select(*LOG_COLUMNS).distinct()
+    ts = F.col("ts")
+    lo, hi, has_null = cand.agg(F.min(ts), F.max(ts), F.max(ts.isNull())).collect()[0]
+    window = F.lit(False)
+    if lo is not None:
+        window = window | ts.between(lo, hi)
+    if has_null:
+        window = window | ts.isNull()
+    keys = cand.select("userId", "ts").distinct()
+    nearby = log.where(window)
+    near = nearby.join(keys, _null_safe_on(nearby, keys, ("userId", "ts")), "left_semi")
+    return cand.join(near, _null_safe_on(cand, near, LOG_COLUMNS), "left_anti")

@@ -13,8 +13,6 @@ already in the log are never appended again).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +20,7 @@ from pyspark.sql import types as T
 from churnkit.functions import is_clean_user
 from churnkit.operators import features
 from churnkit.operators import feed as feed_ops
+from churnkit.operators.feed import new_distinct_events
 from churnkit.plans.workspace import all_runs, read_runs, register_run, new_run, write_table
 from churnkit.sources import read_events, read_feed_lines
 from churnkit.spec import LOG_COLUMNS, LOG_SCHEMA, USER_TABLE_COLUMNS
@@ -76,10 +75,6 @@ def infer_feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.infer_schema(read_feed_lines(spark, tables_dir))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> object:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def appended_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed event appended to the log so far."""
     return read_runs(spark, all_runs(spark, tables_dir, "feed_appended"), LOG_SCHEMA)
@@ -91,20 +86,6 @@ def merged_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return base.unionByName(appended_events(spark, tables_dir))
 
 
-def new_distinct_events(candidates: DataFrame, log: DataFrame) -> DataFrame:
-    """Distinct candidate events equal (all 18 fields, NULL = NULL) to no log row.
-
-    The log is first cut down with a semi-join on (userId, ts) against the
-    candidates, which are few; that side is broadcast when adaptive execution
-    finds it small, so the log is scanned but not shuffled.  The anti-join
-    then runs between two small inputs.
-    """
-    cand = candidates.select(*LOG_COLUMNS).distinct()
-    keys = cand.select("userId", "ts").distinct()
-    near = log.join(keys, _null_safe_on(log, keys, ("userId", "ts")), "left_semi")
-    return cand.join(near, _null_safe_on(cand, near, LOG_COLUMNS), "left_anti")
-
-
 def merge_feed_once(spark: SparkSession, tables_dir: str) -> int:
     """Process feed lines not yet in the ledger; return the number of new lines.
 
