@@ -58,7 +58,8 @@ def gender_index(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
 def session_partials(events: DataFrame, spec: LogSpec = DEFAULT_SPEC,
                      feature_mask: Column | None = None,
                      label_mask: Column | None = None,
-                     label_event: str | None = None) -> DataFrame:
+                     label_event: str | None = None,
+                     gender_rank: Column | None = None) -> DataFrame:
     """First aggregation level: one row per (user, session).
 
     ``feature_mask`` selects the rows that feed features (default all);
@@ -80,7 +81,7 @@ def session_partials(events: DataFrame, spec: LogSpec = DEFAULT_SPEC,
         F.max(F.when(fm, ts)).alias("last_ts"),
         F.max(flag(lm & page_is(spec.page, label_event))).alias("has_label_event"),
         F.count_if(fm & page_is(spec.page, spec.error_event)).alias("n_errors"),
-        F.max(F.when(fm, F.col(spec.gender))).alias("gender"),
+        F.max(F.when(fm, F.col(spec.gender) if gender_rank is None else gender_rank)).alias("gender"),
     )
 
 
@@ -149,6 +150,41 @@ def attach_gender_index(users: DataFrame, index: DataFrame) -> DataFrame:
     return joined.drop("_g")
 
 
+# Largest number of distinct gender values mapped inline as literal maps; a
+# larger domain falls back to a join with the index table.
+MAX_CATEGORIES = 10_000
+
+
+class _CategoryMaps:
+    def __init__(self, rank_of, index_of_rank, value_of_rank, null_index):
+        self.rank_of = rank_of
+        self.index_of_rank = index_of_rank
+        self.value_of_rank = value_of_rank
+        self.null_index = null_index
+
+
+def _literal_map(pairs):
+    if not pairs:
+        return F.create_map().cast("map<int,string>")
+    return F.create_map(*[F.lit(x) for kv in pairs for x in kv])
+
+
+def _category_maps(rows) -> _CategoryMaps:
+    """Literal maps between gender text, its code-point rank and its category index.
+
+    Spark orders strings by their UTF-8 bytes, which is code-point order, so
+    the greatest rank is the greatest gender text.
+    """
+    values = sorted((r["gender"] for r in rows if r["gender"] is not None),
+                    key=lambda v: v.encode("utf-8"))
+    index = {r["gender"]: r["gender_index"] for r in rows}
+    null_index = index.get(None, float(len(values)))
+    rank_of = _literal_map([(v, i) for i, v in enumerate(values)])
+    index_of_rank = _literal_map([(i, index[v]) for i, v in enumerate(values)])
+    value_of_rank = _literal_map([(i, v) for i, v in enumerate(values)])
+    return _CategoryMaps(rank_of, index_of_rank, value_of_rank, null_index)
+
+
 USER_TABLE_COLUMNS = ("userId", "label") + FEATURE_COLUMNS
 
 
@@ -173,13 +209,24 @@ def user_features(events: DataFrame, fill: bool = True, spec: LogSpec = DEFAULT_
     when only some users are recomputed); ``keep_gender`` adds the raw gender.
     """
     clean = events if already_clean else clean_events(events, spec)
-    sessions = session_partials(clean, spec, feature_mask, label_mask, label_event)
-    users = user_aggregates(sessions, spec)
     if index is None:
         index_rows = clean if feature_mask is None else clean.where(feature_mask)
         index = gender_index(index_rows, spec)
+    categories = index.limit(MAX_CATEGORIES + 1).collect()
+    if len(categories) <= MAX_CATEGORIES:
+        maps = _category_maps(categories)
+        g = F.col(spec.gender)
+        rank = F.when(g.isNotNull(), maps.rank_of[g])
+        sessions = session_partials(clean, spec, feature_mask, label_mask, label_event, rank)
+        users = (user_aggregates(sessions, spec)
+                 .withColumn("gender_dum", F.coalesce(maps.index_of_rank[F.col("gender")],
+                                                      F.lit(maps.null_index)))
+                 .withColumn("gender", maps.value_of_rank[F.col("gender")]))
+    else:
+        sessions = session_partials(clean, spec, feature_mask, label_mask, label_event)
+        users = attach_gender_index(user_aggregates(sessions, spec), index)
     extra = [F.col("gender")] if keep_gender else []
-    table = attach_gender_index(users, index).select(
+    table = users.select(
         F.col(spec.user).alias("userId"),
         F.col("label").cast("int"),
         F.col("avg_play_hour").cast("double"),
