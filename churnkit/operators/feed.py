@@ -1,8 +1,8 @@
 """Parse and validate the raw JSON-lines feed.
 
-Each line is parsed once into Spark's VARIANT type (``try_parse_json``), which
-keeps every JSON value with its own type, so the checks run as built-in
-expressions without a Python UDF:
+Each line is parsed once into a struct of VARIANT fields, which keeps every
+JSON value with its own type, so the checks run as built-in expressions
+without a Python UDF:
 
 * ``unparseable``: the text is not one JSON object (empty, truncated, an
   array, an HTML page, not JSON);
@@ -42,32 +42,32 @@ def _type_ok(kind: Column, dtype: T.DataType) -> Column:
     return ok
 
 
+# Every log field read as VARIANT, so each value keeps its JSON type.
+_VARIANT_SCHEMA = T.StructType([T.StructField(n, T.VariantType()) for n, _ in LOG_FIELDS])
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the 18 log fields (typed) and ``reason`` (NULL for a valid line).
 
-    Keeps every input column.  Fields of an invalid line may be partly filled
-    and must not be used.
+    Keeps every input column.  The line is parsed once into a struct of the
+    18 fields, each a VARIANT: an absent field is SQL NULL, a JSON null is a
+    variant null, and every other value keeps its JSON type for the checks.
+    ``json_object_keys`` decides whether the text is one JSON object.  Fields
+    of an invalid line may be partly filled and must not be used.
     """
-    v = F.try_parse_json(F.col(line_col))
-    parsed = lines.withColumn("_v", v)
-    vcol = F.col("_v")
-    text = F.trim(F.col(line_col))
-    is_object = (vcol.isNotNull() & F.schema_of_variant(vcol).startswith("OBJECT")
-                 & text.startswith("{") & text.endswith("}"))
-    checks = []
-    fields = []
+    text = F.col(line_col)
+    trimmed = F.trim(text)
+    is_object = (F.json_object_keys(text).isNotNull()
+                 & trimmed.startswith("{") & trimmed.endswith("}"))
+    parsed = lines.withColumn("_f", F.from_json(text, _VARIANT_SCHEMA))
+    checks, fields = [], []
     for name, dtype in LOG_FIELDS:
-        raw = F.variant_get(vcol, f"$.{name}", "variant")
-        kind = F.schema_of_variant(raw)
-        checks.append(raw.isNull() | _type_ok(kind, dtype))
-        fields.append(F.try_variant_get(vcol, f"$.{name}", dtype.simpleString()).alias(name))
-    types_ok = checks[0]
-    for c in checks[1:]:
-        types_ok = types_ok & c
-    present = [F.variant_get(vcol, f"$.{n}", "variant") for n in REQUIRED_FIELDS]
-    required_ok = present[0].isNotNull() & ~F.is_variant_null(present[0])
-    for p in present[1:]:
-        required_ok = required_ok & p.isNotNull() & ~F.is_variant_null(p)
+        raw = F.col(f"_f.{name}")
+        checks.append(raw.isNull() | _type_ok(F.schema_of_variant(raw), dtype))
+        fields.append(F.try_variant_get(raw, "$", dtype.simpleString()).alias(name))
+    types_ok = reduce(lambda a, b: a & b, checks)
+    required_ok = reduce(lambda a, b: a & b, [
+        F.col(f"_f.{n}").isNotNull() & ~F.is_variant_null(F.col(f"_f.{n}")) for n in REQUIRED_FIELDS])
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unparseable"))
               .when(~types_ok, F.lit("wrong_type"))
               .when(~required_ok, F.lit("missing_field")))
