@@ -86,10 +86,11 @@ def merged_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return base.unionByName(appended_events(spark, tables_dir))
 
 
-def merge_feed_once(spark: SparkSession, tables_dir: str) -> int:
+def merge_feed_once(spark: SparkSession, tables_dir: str, record_ledger: bool = True) -> int:
     """Process feed lines not yet in the ledger; return the number of new lines.
 
-    Zero means nothing arrived and nothing was written.
+    Zero means nothing arrived and nothing was written.  ``record_ledger=False``
+    stops before the last step, leaving the state a stop at that point leaves.
     """
     ledger = read_runs(spark, all_runs(spark, tables_dir, "feed_ledger"), LEDGER_SCHEMA)
     lines = read_feed_lines(spark, tables_dir)
@@ -102,7 +103,8 @@ def merge_feed_once(spark: SparkSession, tables_dir: str) -> int:
     path = new_run(spark, tables_dir, "feed_appended")
     added.write.mode("errorifexists").parquet(path)
     register_run(spark, tables_dir, "feed_appended", path)
-    write_table(spark, tables_dir, "feed_ledger", batch.select("line_id"))
+    if record_ledger:
+        write_table(spark, tables_dir, "feed_ledger", batch.select("line_id"))
     return batch.count()
 
 

@@ -36,6 +36,7 @@ def _run(query) -> None:
 
 
 def _lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None):
+    """The feed files of the dataset folder as a stream."""
     return feed_stream.read_feed_stream(spark, tables_dir, FEED_PATTERN, max_files_per_trigger)
 
 
@@ -48,18 +49,20 @@ def run_ingest_stream(spark: SparkSession, lines: DataFrame, folder: str) -> Non
     _run(q)
 
 
-def stream_ingest_listen_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_listen_lines(spark: SparkSession, tables_dir: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the feed continuously: valid events to the log sink, bad lines to the quarantine."""
     folder = _folder(spark, tables_dir, "ingest")
-    run_ingest_stream(spark, _lines(spark, tables_dir), folder)
+    run_ingest_stream(spark, _lines(spark, tables_dir, max_files_per_trigger), folder)
     table = spark.read.parquet(f"{folder}/table")
     return table.where(F.col("outcome") == "valid").select("line_id", *LOG_COLUMNS)
 
 
-def stream_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_quarantine(spark: SparkSession, tables_dir: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The streaming ingest's quarantine: invalid lines with their reason."""
     folder = _folder(spark, tables_dir, "ingest")
-    run_ingest_stream(spark, _lines(spark, tables_dir), folder)
+    run_ingest_stream(spark, _lines(spark, tables_dir, max_files_per_trigger), folder)
     table = spark.read.parquet(f"{folder}/table")
     return table.where(F.col("outcome") == "quarantine").select("line_id", "received", "line", "reason")
 
@@ -70,24 +73,26 @@ def _run_update(agg: DataFrame, folder: str) -> None:
     _run(q)
 
 
-def stream_churn_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_churn_events(spark: SparkSession, tables_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Cancellations from the feed: alerts emitted once each, plus per-cancellation line counts."""
     folder = _folder(spark, tables_dir, "churn_events")
-    valid = feed_stream.valid_stream(_lines(spark, tables_dir))
+    valid = feed_stream.valid_stream(_lines(spark, tables_dir, max_files_per_trigger))
     alerts = (feed_stream.new_cancellations(valid).writeStream.format("parquet")
               .option("path", f"{folder}/alerts").option("checkpointLocation", f"{folder}/alerts_checkpoint")
               .trigger(availableNow=True).start())
     _run(alerts)
-    counts = feed_stream.cancellation_counts(feed_stream.valid_stream(_lines(spark, tables_dir)))
+    counts = feed_stream.cancellation_counts(feed_stream.valid_stream(_lines(spark, tables_dir, max_files_per_trigger)))
     _run_update(counts, folder)
     changes = read_changelog(spark, f"{folder}/changes", counts.schema)
     return latest_by_key(changes, ["userId", "sessionId", "ts"], ["first_line_id", "n_lines"])
 
 
-def stream_plays_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_plays_by_hour(spark: SparkSession, tables_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Plays and listeners per UTC event hour from the feed, late events in their own hour."""
     folder = _folder(spark, tables_dir, "plays_by_hour")
-    events = feed_stream.distinct_events(feed_stream.valid_stream(_lines(spark, tables_dir)))
+    events = feed_stream.distinct_events(feed_stream.valid_stream(_lines(spark, tables_dir, max_files_per_trigger)))
     per_user = feed_stream.hourly_user_plays(events)
     _run_update(per_user, folder)
     changes = read_changelog(spark, f"{folder}/changes", per_user.schema)
@@ -97,34 +102,38 @@ def stream_plays_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(is_clean_user("userId")).cast("bigint").alias("n_users"))
 
 
-def stream_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_user_activity(spark: SparkSession, tables_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-user activity totals over the distinct feed events."""
     folder = _folder(spark, tables_dir, "user_activity")
-    events = feed_stream.distinct_events(feed_stream.valid_stream(_lines(spark, tables_dir)))
+    events = feed_stream.distinct_events(feed_stream.valid_stream(_lines(spark, tables_dir, max_files_per_trigger)))
     activity = feed_stream.user_activity(events)
     _run_update(activity, folder)
     changes = read_changelog(spark, f"{folder}/changes", activity.schema)
     return latest_by_key(changes, ["userId"], ["n_events", "n_plays", "first_ts", "last_ts"])
 
 
-def _run_user_state(spark: SparkSession, tables_dir: str, name: str, state: UserFeatureState) -> None:
+def _run_user_state(spark: SparkSession, tables_dir: str, name: str, state: UserFeatureState,
+                    max_files_per_trigger: int | None = None) -> None:
     folder = _folder(spark, tables_dir, name)
     state.ensure_base()
-    valid = feed_stream.valid_stream(_lines(spark, tables_dir))
+    valid = feed_stream.valid_stream(_lines(spark, tables_dir, max_files_per_trigger))
     q = (valid.writeStream.foreachBatch(state)
          .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     _run(q)
 
 
-def stream_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_user_features(spark: SparkSession, tables_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """User feature table kept current as feed events stream in."""
     state = UserFeatureState(spark, _folder(spark, tables_dir, "user_features") + "/state",
                              read_events(spark, tables_dir))
-    _run_user_state(spark, tables_dir, "user_features", state)
+    _run_user_state(spark, tables_dir, "user_features", state, max_files_per_trigger)
     return state.features()
 
 
-def stream_score_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_score_users(spark: SparkSession, tables_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Churn scores of users, redone with the saved model whenever their features change."""
     model = load_model(spark, tables_dir, "selected")
     if model is None:
@@ -132,5 +141,5 @@ def stream_score_users(spark: SparkSession, tables_dir: str) -> DataFrame:
         model = load_model(spark, tables_dir, "selected")
     state = UserFeatureState(spark, _folder(spark, tables_dir, "score_users") + "/state",
                              read_events(spark, tables_dir), model)
-    _run_user_state(spark, tables_dir, "score_users", state)
+    _run_user_state(spark, tables_dir, "score_users", state, max_files_per_trigger)
     return state.scores()
