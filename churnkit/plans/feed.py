@@ -58,7 +58,7 @@ def ingest_listen_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined lines of the latest ingest (line_id, received, line, reason)."""
+    """Ingest the feed and return its quarantine: every invalid line with its reason."""
     batch = _write_batch(spark, tables_dir, "feed_ingest", _parsed_batch(read_feed_lines(spark, tables_dir)))
     return batch.where(F.col("outcome") == "quarantine").select("line_id", "received", "line", "reason")
 
