@@ -242,9 +242,19 @@ def user_features(events: DataFrame, fill: bool = True, spec: LogSpec = DEFAULT_
 
 def user_gender(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """Per user: the greatest non-NULL gender and its category index."""
-    users = clean.groupBy(spec.user).agg(F.max(spec.gender).alias("gender"))
-    return attach_gender_index(users, gender_index(clean, spec)).select(
-        F.col(spec.user).alias("userId"), "gender", "gender_dum")
+    index = gender_index(clean, spec)
+    categories = index.limit(MAX_CATEGORIES + 1).collect()
+    g = F.col(spec.gender)
+    if len(categories) > MAX_CATEGORIES:
+        users = clean.groupBy(spec.user).agg(F.max(g).alias("gender"))
+        return attach_gender_index(users, index).select(
+            F.col(spec.user).alias("userId"), "gender", "gender_dum")
+    maps = _category_maps(categories)
+    users = clean.groupBy(spec.user).agg(F.max(F.when(g.isNotNull(), maps.rank_of[g])).alias("_r"))
+    return users.select(
+        F.col(spec.user).alias("userId"), maps.value_of_rank[F.col("_r")].alias("gender"),
+        F.coalesce(maps.index_of_rank[F.col("_r")], F.lit(maps.null_index)).cast("double")
+        .alias("gender_dum"))
 
 
 def avg_play_hour(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
