@@ -37,7 +37,7 @@ def _parsed_batch(lines: DataFrame) -> DataFrame:
 
     The raw text is kept only for quarantined lines.
     """
-    parsed = feed_ops.parse_lines(lines.select("line_id", "received", "line"))
+    parsed = feed_ops.parse_lines(feed_ops.spread(lines.select("line_id", "received", "line")))
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
     return parsed.select(
         "line_id", "received", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
@@ -65,7 +65,7 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid feed events delivered more than a day after they happened."""
-    parsed = feed_ops.parse_lines(read_feed_lines(spark, tables_dir))
+    parsed = feed_ops.parse_lines(feed_ops.spread(read_feed_lines(spark, tables_dir)))
     valid = feed_ops.valid_events(parsed, keep=("line_id", "received"))
     return feed_ops.late_events(valid)
 
