@@ -6,19 +6,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.operators import accounts, features
-from churnkit.plans.workspace import write_table
+from churnkit.plans.workspace import read_latest, write_table
 from churnkit.sources import read_accounts, read_events
 
 
 def latest_user_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current account row per user, written as the current-accounts table.
+    """Upsert the account export into the current-accounts table; return the table.
 
-    Each run rebuilds the table from the whole export in one aggregation:
-    newer ``updated_at`` wins, so replaying the export or adding rows out of
-    order gives the same table (an idempotent upsert).
+    The current table (newest run, if any) and the export are merged and each
+    id keeps its newest version, so rows already applied change nothing,
+    replays are harmless, and an export holding only changed accounts is
+    enough.
     """
-    current = accounts.latest_accounts(read_accounts(spark, tables_dir))
-    return write_table(spark, tables_dir, "current_accounts", current)
+    export = read_accounts(spark, tables_dir).select("userId", *accounts.ACCOUNT_ORDER)
+    current = read_latest(spark, tables_dir, "current_accounts")
+    rows = export if current is None else export.unionByName(current)
+    return write_table(spark, tables_dir, "current_accounts", accounts.latest_accounts(rows))
 
 
 def attach_account_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ from churnkit.functions import is_clean_user
 from churnkit.operators import features
 from churnkit.operators import feed as feed_ops
 from churnkit.operators.feed import new_distinct_events
-from churnkit.plans.workspace import all_runs, read_runs, register_run, new_run, write_table
+from churnkit.plans.workspace import (all_runs, dataset_dir, new_run, read_runs, register_run,
+                                       write_table)
+from churnkit.streaming.user_state import UserFeatureState
 from churnkit.sources import read_events, read_feed_lines
 from churnkit.spec import LOG_COLUMNS, LOG_SCHEMA, USER_TABLE_COLUMNS
 
@@ -145,28 +147,35 @@ def _write_state(spark: SparkSession, tables_dir: str, table: DataFrame, covered
 def upsert_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring the user feature table up to date with the appended feed events.
 
-    Users with new events are recomputed from the merged log (a semi-join
-    keeps only their rows), new users are inserted, everyone else is kept.
-    The gender index is refit on the whole merged log and reapplied to every
-    row, since a shift in gender counts can renumber it.  When every appended
-    run is already covered, nothing is written.
+    The stored log is summarised once into per-session partial aggregates and
+    gender counts.  A refresh then recomputes only the users found in feed
+    runs not yet applied, from their session partials plus their appended
+    events, inserts new users and keeps everyone else.  The gender index is
+    refit from the counts and reapplied to every row, since a shift in counts
+    can renumber it.  When every appended run is already applied, nothing is
+    written.
     """
+    base = UserFeatureState(spark, dataset_dir(spark, tables_dir, "refresh_base"),
+                            read_events(spark, tables_dir))
+    base.ensure_base()
+    base_run = base.base_run()
     state, covered = _state_run(spark, tables_dir)
-    appended = all_runs(spark, tables_dir, "feed_appended")
     if state is None:
-        base = read_events(spark, tables_dir)
-        state = _write_state(spark, tables_dir, features.user_features(base, keep_gender=True), [])
+        state = _write_state(spark, tables_dir, spark.read.parquet(f"{base_run}/features"), [])
         covered = []
+    appended = all_runs(spark, tables_dir, "feed_appended")
     pending = [p for p in appended if p not in covered]
     if not pending:
         return state.select(*USER_TABLE_COLUMNS)
-    log = merged_log(spark, tables_dir)
-    clean = log.where(is_clean_user("userId"))
+    new_events = read_runs(spark, appended, LOG_SCHEMA).where(is_clean_user("userId"))
     touched = (read_runs(spark, pending, LOG_SCHEMA).where(is_clean_user("userId"))
                .select("userId").distinct())
-    index = features.gender_index(clean)
-    fresh = features.user_features(clean.join(touched, "userId", "left_semi"), index=index,
-                                   keep_gender=True, already_clean=True)
+    counts = spark.read.parquet(f"{base_run}/gender_counts").unionByName(
+        new_events.groupBy("gender").agg(F.count(F.lit(1)).alias("n_events")))
+    index = features.index_from_counts(counts)
+    partials = (spark.read.parquet(f"{base_run}/partials").join(touched, "userId", "left_semi")
+                .unionByName(features.session_partials(new_events.join(touched, "userId", "left_semi"))))
+    fresh = features.features_from_partials(features.merge_partials(partials), index)
     kept = state.join(touched, "userId", "left_anti")
     table = features.attach_gender_index(kept.drop("gender_dum"), index) \
         .select(*USER_TABLE_COLUMNS, "gender").unionByName(fresh)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnkit.operators import cleaning, features
-from churnkit.plans import models, profiling, users
+from churnkit.plans import accounts, models, profiling, users
 from churnkit.sources import read_events
 from churnkit.spec import FEATURE_COLUMNS
 
@@ -75,3 +75,10 @@ def test_cross_validation_bookkeeping(spark, data_dir):
     scores = models.score_user_churn(spark, td)
     assert scores.count() == split.count()
     assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_account_upsert_is_idempotent(spark, tables):
+    first = sorted(accounts.latest_user_accounts(spark, tables).collect())
+    second = sorted(accounts.latest_user_accounts(spark, tables).collect())
+    assert first == second
+    assert len({r["userId"] for r in first}) == len(first)
