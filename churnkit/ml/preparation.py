@@ -14,14 +14,21 @@ from churnkit.spec import FEATURE_COLUMNS
 
 
 def split_users(users: DataFrame, seed: int = 42, train_below: int = 80,
-                folds: int = 3, key: str = "userId") -> DataFrame:
+                folds: int = 3, key: str = "userId", method: str = "hash") -> DataFrame:
     """Add ``bucket`` (0-99), ``split`` ('train'/'test') and ``fold`` (bucket mod ``folds``).
 
-    The bucket hashes the id with the seed, so the split is stable across runs,
-    partitionings and row orders, and a user never changes sides when other
-    users are added.  It is not stratified by label.
+    With ``method="hash"`` the bucket hashes the id with the seed, so the split
+    is stable across runs, partitionings and row orders, and a user never
+    changes sides when other users are added.  ``method="random"`` draws the
+    bucket from ``rand(seed)`` instead, which, like ``randomSplit``, depends on
+    how the rows are partitioned.  Neither is stratified by label.
     """
-    b = id_bucket(key, seed)
+    if method == "hash":
+        b = id_bucket(key, seed)
+    elif method == "random":
+        b = F.floor(F.rand(seed) * 100).cast("int")
+    else:
+        raise ValueError(f"unknown split method {method!r}")
     return (users.withColumn("bucket", b)
             .withColumn("split", F.when(F.col("bucket") < train_below, "train").otherwise("test"))
             .withColumn("fold", (F.col("bucket") % folds).cast("int")))

@@ -39,22 +39,38 @@ def user_labels(clean: DataFrame, event: str | None = None,
             .agg(F.max(flag(page_is(spec.page, event))).alias("label")))
 
 
-def gender_index(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
-    """Category index of gender values by descending event count, ties by value.
+def index_category(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
+    """Category index of a column's values by descending row count, ties by value.
 
-    Returns ``(gender, n_events, gender_index)``.  A NULL gender, if present,
-    gets the last index (the number of non-NULL values).  The aggregate has one
-    row per distinct value, so the ranking window runs over a handful of rows.
+    Returns ``(<name>, n_events, <name>_index)``; NULL, if present, gets the
+    last index (the number of non-NULL values).  One row per distinct value,
+    so the ranking window runs over a small table.
     """
-    g = F.col(spec.gender)
-    counts = clean.groupBy(g.alias("gender")).agg(F.count(F.lit(1)).alias("n_events"))
-    w = Window.orderBy(F.col("gender").isNull(), F.desc("n_events"), F.asc("gender"))
+    name = name or column
+    counts = df.groupBy(F.col(column).alias(name)).agg(F.count(F.lit(1)).alias("n_events"))
+    w = Window.orderBy(F.col(name).isNull(), F.desc("n_events"), F.asc(name))
     return counts.select(
-        "gender", "n_events",
-        (F.row_number().over(w) - 1).cast("double").alias("gender_index"),
+        name, "n_events",
+        (F.row_number().over(w) - 1).cast("double").alias(f"{name}_index"),
     )
 
 
+def gender_index(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
+    """Gender category index: ``(gender, n_events, gender_index)`` over clean events."""
+    return index_category(clean, spec.gender, "gender")
+
+
+def attach_features(users: DataFrame, *tables: DataFrame, key: str = "userId") -> DataFrame:
+    """Left-join per-user tables onto a user spine; users absent from a table get NULLs.
+
+    Each table must have one row per ``key``, so no join multiplies rows.
+    """
+    out = users
+    for t in tables:
+        out = out.join(t, key, "left")
+    return out
+
+
 def session_partials(events: DataFrame, spec: LogSpec = DEFAULT_SPEC,
                      feature_mask: Column | None = None,
                      label_mask: Column | None = None,

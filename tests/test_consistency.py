@@ -82,3 +82,15 @@ def test_account_upsert_is_idempotent(spark, tables):
     second = sorted(accounts.latest_user_accounts(spark, tables).collect())
     assert first == second
     assert len({r["userId"] for r in first}) == len(first)
+
+
+def test_generic_category_index_and_feature_join(spark, tables):
+    log = read_events(spark, tables)
+    clean = cleaning.clean_events(log)
+    levels = {r["level"]: r["level_index"] for r in features.index_category(clean, "level").collect()}
+    counts = {r["level"]: r["n"] for r in clean.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
+    non_null = sorted((v for v in counts if v is not None), key=lambda v: (-counts[v], v))
+    assert [levels[v] for v in non_null] == [float(i) for i in range(len(non_null))]
+    spine = features.user_spine(clean)
+    joined = features.attach_features(spine, features.errors_per_user(clean), features.days_active(clean))
+    assert joined.count() == spine.count()
