@@ -112,14 +112,21 @@ def session_summary(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame
 
 
 def user_action_rates(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per user and page: events and events per active day (distinct UTC dates)."""
-    per_page = clean.groupBy(F.col(spec.user).alias("userId"), F.col(spec.page).alias("page")).agg(
-        F.count(F.lit(1)).alias("n_events"))
-    days = (clean.where(F.col(spec.ts).isNotNull())
-            .select(F.col(spec.user).alias("userId"), utc_day_number(spec.ts).alias("_day")).distinct()
-            .groupBy("userId").agg(F.count(F.lit(1)).alias("active_days")))
+    """Per user and page: events and events per active day (distinct UTC dates).
+
+    One scan: the log is first reduced to counts per (user, UTC day, page);
+    page totals and active days are both derived from that much smaller table.
+    """
+    daily = clean.groupBy(F.col(spec.user).alias("userId"), utc_day_number(spec.ts).alias("_day"),
+                          F.col(spec.page).alias("page")).agg(F.count(F.lit(1)).alias("_n"))
+    per_page = daily.groupBy("userId", "page").agg(F.sum("_n").alias("n_events"))
+    # Counting days that hold events (every daily row does) keeps both branches
+    # reading the same columns of ``daily``, so Spark reuses its shuffle.
+    days = daily.groupBy("userId").agg(
+        F.count_distinct(F.when(F.col("_n") > 0, F.col("_day"))).alias("active_days"))
     return (per_page.join(days, "userId", "left")
             .withColumn("active_days", F.coalesce(F.col("active_days"), F.lit(0)).cast("bigint"))
+            .withColumn("n_events", F.col("n_events").cast("bigint"))
             .withColumn("events_per_day",
                         F.try_divide(F.col("n_events").cast("double"), F.col("active_days"))))
 
