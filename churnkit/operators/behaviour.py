@@ -98,6 +98,24 @@ def churn_rate_summary(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFr
     ).withColumn("churn_rate", F.try_divide(F.col("n_churned").cast("double"), F.col("n_users")))
 
 
+def churn_rate_by_level(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC,
+                        level: str = "level") -> DataFrame:
+    """Churn rate of users grouped by their payment level at their latest event.
+
+    The latest level is the level of the greatest non-NULL ``ts`` (ties to the
+    greatest level); users whose every ``ts`` is NULL fall in the NULL group.
+    One aggregation per user, then one per level.
+    """
+    ts = F.col(spec.ts)
+    per_user = clean.groupBy(spec.user).agg(
+        F.max(F.when(ts.isNotNull(), F.struct(ts.alias("t"), F.col(level).alias("v")))).alias("_last"),
+        F.max(flag(page_is(spec.page, spec.cancel_event))).alias("label"))
+    return (per_user.groupBy(F.col("_last.v").alias("level")).agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.sum("label").cast("bigint").alias("n_churned"))
+        .withColumn("churn_rate", F.col("n_churned") / F.col("n_users")))
+
+
 def session_summary(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per (user, session): events, plays, songs, time range, cancellation."""
     play = page_is(spec.page, spec.play_event)

@@ -72,6 +72,11 @@ def churn_rate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.churn_rate_summary(_clean(spark, tables_dir))
 
 
+def churn_rate_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate by each user's payment level at the latest event (paid vs free)."""
+    return behaviour.churn_rate_by_level(_clean(spark, tables_dir))
+
+
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-session events, plays, songs, time range and cancellation."""
     return behaviour.session_summary(_clean(spark, tables_dir))
