@@ -98,6 +98,7 @@ def test_session_time_zone_does_not_matter(spark, data_dir):
 def test_json_lines_reader(spark):
     folder = tempfile.mkdtemp(prefix="churnkit-json-")
     path = os.path.join(folder, "log.json")
+    # Made-up lines; the second is deliberately broken JSON.
     with open(path, "w") as f:
         f.write('{"a":1}\n{bad\n{"a":2.5}\n')
     inferred = read_events_json(spark, path, infer_schema=True, cache=True)
