@@ -23,15 +23,25 @@ from churnkit.plans.workspace import latest_run, new_run, register_run, write_ta
 from churnkit.sources import read_events
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+# Users per partition of the model input; a user row is a few numbers.
+USERS_PER_PARTITION = 100_000
+
+
+def _partitions(spark: SparkSession, users: DataFrame) -> int:
+    """Partitions for the model input: one per ``USERS_PER_PARTITION`` users,
+    at most ``spark.sql.shuffle.partitions``.  Derived from the data alone, so
+    the layout, and with it every seeded fit, repeats from run to run."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n_users = users.count()
+    return max(1, min(cap, -(-n_users // USERS_PER_PARTITION)))
 
 
 def model_users(spark: SparkSession, tables_dir: str, users: DataFrame | None = None) -> DataFrame:
     """Zero-filled user table with split and fold, in a stable layout."""
     if users is None:
         users = features.user_features(read_events(spark, tables_dir), fill=True)
-    return preparation.stable_layout(preparation.split_users(users), _partitions(spark))
+    users = write_table(spark, tables_dir, "model_input", preparation.split_users(users))
+    return preparation.stable_layout(users, _partitions(spark, users))
 
 
 def _save_model(spark: SparkSession, tables_dir: str, name: str, model: PipelineModel) -> str:
@@ -264,7 +274,8 @@ def select_model_on_validation(spark: SparkSession, tables_dir: str) -> DataFram
 def segment_users(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Four behavioural segments by k-means over the train-scaled features of all users."""
     users = features.user_features(read_events(spark, tables_dir), fill=True)
-    split = preparation.stable_layout(preparation.split_users(users), _partitions(spark))
+    split = write_table(spark, tables_dir, "segment_input", preparation.split_users(users))
+    split = preparation.stable_layout(split, _partitions(spark, split))
     vec = preparation.assembler().transform(split)
     scaled = preparation.scaler().fit(vec.where(F.col("split") == "train")).transform(vec).persist()
     try:
