@@ -4,7 +4,9 @@ The user table is built as one two-level aggregation: events -> sessions ->
 users.  Both levels are plain hash aggregates with map-side partial
 aggregation, so a user holding a large share of the log is combined inside
 each map task before any shuffle and never lands whole in one task.  The
-gender index is a tiny table (one row per gender value) joined at the end.
+gender index is a tiny table (one row per gender value); below a fixed size
+it is applied as literal maps inside the aggregation (an integer rank keeps
+the aggregation buffers fixed-width), above it by a join.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnkit.functions import flag, is_clean_user, page_is, utc_day_number, utc_hour
 from churnkit.operators.cleaning import clean_events, fill_features
-from churnkit.spec import DEFAULT_SPEC, FEATURE_COLUMNS, LogSpec
+from churnkit.spec import DEFAULT_SPEC, LogSpec
 
 
 def user_spine(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
@@ -179,10 +181,10 @@ class _CategoryMaps:
         self.null_index = null_index
 
 
-def _literal_map(pairs):
+def _literal_map(pairs, map_type: str):
     if not pairs:
-        return F.create_map().cast("map<int,string>")
-    return F.create_map(*[F.lit(x) for kv in pairs for x in kv])
+        return F.create_map().cast(map_type)
+    return F.create_map(*[F.lit(x) for kv in pairs for x in kv]).cast(map_type)
 
 
 def _category_maps(rows) -> _CategoryMaps:
@@ -195,15 +197,12 @@ def _category_maps(rows) -> _CategoryMaps:
                     key=lambda v: v.encode("utf-8"))
     index = {r["gender"]: r["gender_index"] for r in rows}
     null_index = index.get(None, float(len(values)))
-    rank_of = _literal_map([(v, i) for i, v in enumerate(values)])
-    index_of_rank = _literal_map([(i, index[v]) for i, v in enumerate(values)])
-    value_of_rank = _literal_map([(i, v) for i, v in enumerate(values)])
+    rank_of = _literal_map([(v, i) for i, v in enumerate(values)], "map<string,int>")
+    index_of_rank = _literal_map([(i, index[v]) for i, v in enumerate(values)], "map<int,double>")
+    value_of_rank = _literal_map([(i, v) for i, v in enumerate(values)], "map<int,string>")
     return _CategoryMaps(rank_of, index_of_rank, value_of_rank, null_index)
 
 
-USER_TABLE_COLUMNS = ("userId", "label") + FEATURE_COLUMNS
-
-
 def user_features(events: DataFrame, fill: bool = True, spec: LogSpec = DEFAULT_SPEC,
                   label_event: str | None = None,
                   feature_mask: Column | None = None,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnkit.operators import behaviour, cleaning, features, profiling
 from churnkit.spec import FEATURE_COLUMNS
@@ -71,3 +72,12 @@ def test_periods_do_not_depend_on_bucket_width(log, bucket_ms):
         ("1", 1, 3), ("2", 0, 2), ("u4", 0, 1), ("u4", 1, 2)}
     avg = behaviour.avg_plays_per_period(plays).collect()[0]["avg_plays"]
     assert avg == pytest.approx(2.0)
+
+
+def test_log_without_any_gender(spark, log):
+    no_gender = log.withColumn("gender", F.lit(None).cast("string"))
+    got = {r["userId"]: r["gender_dum"] for r in features.user_features(no_gender).collect()}
+    assert set(got.values()) == {0.0}
+    genders = {r["userId"]: (r["gender"], r["gender_dum"])
+               for r in features.user_gender(cleaning.clean_events(no_gender)).collect()}
+    assert set(genders.values()) == {(None, 0.0)}
