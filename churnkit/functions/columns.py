@@ -15,7 +15,8 @@ def _col(c: str | Column) -> Column:
 def utc_hour(ts: str | Column) -> Column:
     """UTC hour of day (0-23, int) of an epoch-millisecond value; NULL stays NULL.
 
-    Integer arithmetic, so the result ignores the session time zone.
+    Computed from the epoch value alone (floor division, exact for any date
+    within hundreds of millennia), so it ignores the session time zone.
     """
     return F.pmod(F.floor(_col(ts) / F.lit(MS_PER_HOUR)), F.lit(24)).cast("int")
 
