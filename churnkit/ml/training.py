@@ -17,7 +17,9 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +115,23 @@ def cross_validate(train: DataFrame, make_classifier: Callable[[], object],
     return results
 
 
+def grid_search(train: DataFrame, classifier, grid: list, parallelism: int = 1,
+                scale: bool = True):
+    """MLlib cross-validation over a parameter grid on weighted F1.
+
+    Folds come from the ``fold`` column (stable per user), the pipeline
+    (assembler, scaler, classifier) is refit on each fold's training part, and
+    the best candidate (the first of equals) is refit on all of ``train``.
+    Returns the ``CrossValidatorModel``; ``avgMetrics`` holds each
+    candidate's mean fold F1 in grid order.
+    """
+    cv = CrossValidator(estimator=build_pipeline(classifier, scale=scale),
+                        estimatorParamMaps=grid,
+                        evaluator=MulticlassClassificationEvaluator(metricName="f1"),
+                        foldCol="fold", parallelism=parallelism, seed=SEED)
+    return cv.fit(train.withColumn("label", F.col("label").cast("double")))
+
+
 def mean_f1(results: Sequence[FoldResult]) -> float | None:
     scores = [r.f1 for r in results if r.f1 is not None]
     return sum(scores) / len(scores) if scores else None

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -210,38 +211,35 @@ def score_user_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(spark, tables_dir, "churn_scores", training.score(model, users))
 
 
-def _grid_search(spark: SparkSession, tables_dir: str, name: str,
-                 candidates: list[tuple[object, Callable[[], object]]]) -> list[tuple]:
+def _grid_search(spark: SparkSession, tables_dir: str, name: str, classifier, param, values) -> list[tuple]:
+    """Cross-validate one parameter's candidates, refit the best, score it on test users."""
+    grid = ParamGridBuilder().addGrid(param, list(values)).build()
     data = model_users(spark, tables_dir).persist()
     try:
         train = data.where(F.col("split") == "train")
         test = data.where(F.col("split") == "test")
-        scored = [(p, training.mean_f1(training.cross_validate(train, make)), make)
-                  for p, make in candidates]
-        best_i = 0
-        for i, (_, cv, _) in enumerate(scored):
-            if cv is not None and (scored[best_i][1] is None or cv > scored[best_i][1]):
-                best_i = i
-        model = training.fit(train, scored[best_i][2]())
-        _save_model(spark, tables_dir, name, model)
-        test_f1 = evaluation.classification_metrics(training.score(model, test)).collect()[0]["weighted_f1"]
+        cv_model = training.grid_search(train, classifier, grid, parallelism=len(grid))
+        best_i = max(range(len(grid)), key=lambda i: (cv_model.avgMetrics[i], -i))
+        _save_model(spark, tables_dir, name, cv_model.bestModel)
+        test_f1 = evaluation.classification_metrics(
+            training.score(cv_model.bestModel, test)).collect()[0]["weighted_f1"]
     finally:
         data.unpersist()
-    return [(p, cv, i == best_i, test_f1 if i == best_i else None)
-            for i, (p, cv, _) in enumerate(scored)]
+    return [(v, float(cv_model.avgMetrics[i]), i == best_i, test_f1 if i == best_i else None)
+            for i, v in enumerate(values)]
 
 
 def tune_logistic_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pick the logistic regression penalty (0 or 0.1) by cross-validated weighted F1."""
-    cands = [(r, (lambda r=r: training.logistic(reg_param=r))) for r in (0.0, 0.1)]
-    rows = _grid_search(spark, tables_dir, "logistic_tuned", cands)
+    lr = training.logistic()
+    rows = _grid_search(spark, tables_dir, "logistic_tuned", lr, lr.regParam, (0.0, 0.1))
     return spark.createDataFrame(rows, "reg_param double, cv_f1 double, best boolean, test_f1 double")
 
 
 def tune_random_forest_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pick the random forest bin count (16 or 32) by cross-validated weighted F1."""
-    cands = [(b, (lambda b=b: training.random_forest(max_bins=b))) for b in (16, 32)]
-    rows = _grid_search(spark, tables_dir, "random_forest_tuned", cands)
+    rf = training.random_forest()
+    rows = _grid_search(spark, tables_dir, "random_forest_tuned", rf, rf.maxBins, (16, 32))
     return spark.createDataFrame(rows, "max_bins int, cv_f1 double, best boolean, test_f1 double")
 
 

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from churnkit.ml import training
 from churnkit.operators import cleaning, features
 from churnkit.plans import accounts, models, profiling, users
 from churnkit.sources import read_events
@@ -94,3 +95,14 @@ def test_generic_category_index_and_feature_join(spark, tables):
     spine = features.user_spine(clean)
     joined = features.attach_features(spine, features.errors_per_user(clean), features.days_active(clean))
     assert joined.count() == spine.count()
+
+
+def test_mllib_grid_search_agrees_with_fold_loop(spark, data_dir):
+    td = os.path.join(data_dir, "sf0.01")
+    table = {r["reg_param"]: r for r in models.tune_logistic_grid(spark, td).collect()}
+    assert sum(r["best"] for r in table.values()) == 1
+    data = models.model_users(spark, td)
+    train = data.where(F.col("split") == "train")
+    for reg in (0.0, 0.1):
+        folds = training.cross_validate(train, lambda reg=reg: training.logistic(reg_param=reg))
+        assert table[reg]["cv_f1"] == pytest.approx(training.mean_f1(folds))
