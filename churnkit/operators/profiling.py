@@ -19,7 +19,7 @@ from churnkit.spec import DEFAULT_SPEC, LogSpec
 
 
 def _typed_values(df: DataFrame, columns: Sequence[str]) -> Column:
-    """Array of one struct per column: name, position and the value in a typed slot."""
+    """Array of one struct per column: its position and the value in a typed slot."""
     fields = {f.name: f.dataType for f in df.schema.fields}
     items = []
     for pos, c in enumerate(columns, start=1):
@@ -28,10 +28,7 @@ def _typed_values(df: DataFrame, columns: Sequence[str]) -> Column:
         i = F.col(c).cast("bigint") if isinstance(t, T.IntegralType) else F.lit(None).cast("bigint")
         d = (F.col(c).cast("double") if isinstance(t, (T.DoubleType, T.FloatType))
              else F.lit(None).cast("double"))
-        items.append(F.struct(
-            F.lit(c).alias("column_name"), F.lit(pos).alias("position"),
-            F.lit(t.simpleString()).alias("data_type"),
-            F.col(c).isNull().alias("is_null"), s.alias("s"), i.alias("i"), d.alias("d")))
+        items.append(F.struct(F.lit(pos).alias("position"), s.alias("s"), i.alias("i"), d.alias("d")))
     return F.array(*items)
 
 
@@ -40,13 +37,23 @@ def column_value_counts(df: DataFrame, columns: Sequence[str], clean: Column) ->
 
     One row per column and distinct value (typed slot ``s``/``i``/``d``), with
     the number of rows holding it over all rows and over the rows where
-    ``clean`` is true.  Grouping treats all NaN as one value.  Map-side partial
-    aggregation collapses repeated values before the shuffle.
+    ``clean`` is true.  Grouping treats all NaN as one value.  The hash key is
+    just (position, value); map-side partial aggregation collapses repeated
+    values before the shuffle, and names and types are attached afterwards.
     """
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    names = F.create_map(*[x for pos, c in enumerate(columns, start=1)
+                           for x in (F.lit(pos), F.lit(c))])
+    types = F.create_map(*[x for pos, c in enumerate(columns, start=1)
+                           for x in (F.lit(pos), F.lit(fields[c].simpleString()))])
     exploded = df.select(F.explode(_typed_values(df, columns)).alias("v"),
                          clean.alias("_clean")).select("v.*", "_clean")
-    return exploded.groupBy("column_name", "position", "data_type", "is_null", "s", "i", "d").agg(
+    counts = exploded.groupBy("position", "s", "i", "d").agg(
         F.count(F.lit(1)).alias("n_raw"), F.count_if(F.col("_clean")).alias("n_clean"))
+    is_null = F.col("s").isNull() & F.col("i").isNull() & F.col("d").isNull()
+    return counts.select(names[F.col("position")].alias("column_name"), "position",
+                         types[F.col("position")].alias("data_type"), is_null.alias("is_null"),
+                         "s", "i", "d", "n_raw", "n_clean")
 
 
 def profile_columns(df: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
