@@ -116,6 +116,28 @@ def churn_rate_by_level(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC,
         .withColumn("churn_rate", F.col("n_churned") / F.col("n_users")))
 
 
+def churn_lead_time(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per churned user: time from the first Downgrade visit to the first cancellation.
+
+    One row per user with a cancellation confirmation at a non-NULL ``ts``.
+    ``first_downgrade_ts`` is the user's earliest Downgrade visit if it comes
+    at or before the first cancellation, else NULL; ``lead_days`` counts UTC
+    calendar days and ``lead_ms`` milliseconds between the two.  The earliest
+    Downgrade precedes the first cancellation exactly when any does, so one
+    aggregation per user suffices.
+    """
+    ts = F.col(spec.ts)
+    per_user = clean.groupBy(F.col(spec.user).alias("userId")).agg(
+        F.min(F.when(page_is(spec.page, spec.downgrade_event), ts)).alias("_dg"),
+        F.min(F.when(page_is(spec.page, spec.cancel_event), ts)).alias("first_cancel_ts"))
+    first_dg = F.when(F.col("_dg") <= F.col("first_cancel_ts"), F.col("_dg"))
+    return (per_user.where(F.col("first_cancel_ts").isNotNull())
+            .select("userId", first_dg.alias("first_downgrade_ts"), "first_cancel_ts")
+            .withColumn("lead_days", (utc_day_number("first_cancel_ts")
+                                      - utc_day_number("first_downgrade_ts")).cast("int"))
+            .withColumn("lead_ms", (F.col("first_cancel_ts") - F.col("first_downgrade_ts")).cast("bigint")))
+
+
 def session_summary(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per (user, session): events, plays, songs, time range, cancellation."""
     play = page_is(spec.page, spec.play_event)

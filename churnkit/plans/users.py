@@ -77,6 +77,11 @@ def churn_rate_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.churn_rate_by_level(_clean(spark, tables_dir))
 
 
+def churn_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per churned user: days from the first Downgrade visit to the first cancellation."""
+    return behaviour.churn_lead_time(_clean(spark, tables_dir))
+
+
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-session events, plays, songs, time range and cancellation."""
     return behaviour.session_summary(_clean(spark, tables_dir))
