@@ -58,6 +58,45 @@ def listening_periods(events: DataFrame, spec: LogSpec = DEFAULT_SPEC,
                     .alias("period")))
 
 
+def level_transitions(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC, level: str = "level",
+                      bucket_ms: int = 600_000) -> DataFrame:
+    """Per user: payment-level changes between consecutive events.
+
+    Events with a non-NULL ``ts`` and level are ordered by ``ts`` (ties by
+    level); ``n_upgrades`` counts steps from 'free' to 'paid', ``n_downgrades``
+    the reverse, and ``first_level`` / ``last_level`` are the ends of the
+    sequence.  As for subscription periods, no window spans a user's whole
+    history: a window inside each (user, time bucket) finds the changes
+    there, and a window over the user's buckets (bounded by the time span
+    divided by the bucket width) adds the changes across bucket boundaries.
+    """
+    ts, lv = F.col(spec.ts), F.col(level)
+    rows = clean.where(ts.isNotNull() & lv.isNotNull()).select(
+        F.col(spec.user).alias("userId"), ts.alias("ts"), lv.alias("level"),
+        F.floor(ts / F.lit(bucket_ms)).cast("bigint").alias("_bk"))
+    w = Window.partitionBy("userId", "_bk").orderBy("ts", "level")
+    prev = F.lag("level").over(w)
+    steps = rows.select("userId", "_bk", "ts", "level",
+                        ((prev == "free") & (F.col("level") == "paid")).cast("int").alias("_up"),
+                        ((prev == "paid") & (F.col("level") == "free")).cast("int").alias("_down"))
+    buckets = steps.groupBy("userId", "_bk").agg(
+        F.coalesce(F.sum("_up"), F.lit(0)).alias("_up"),
+        F.coalesce(F.sum("_down"), F.lit(0)).alias("_down"),
+        F.min(F.struct("ts", "level")).alias("_first"),
+        F.max(F.struct("ts", "level")).alias("_last"))
+    bw = Window.partitionBy("userId").orderBy("_bk")
+    before = F.lag(F.col("_last.level")).over(bw)
+    edges = buckets.select(
+        "userId", "_bk", "_up", "_down", "_first", "_last",
+        ((before == "free") & (F.col("_first.level") == "paid")).cast("int").alias("_edge_up"),
+        ((before == "paid") & (F.col("_first.level") == "free")).cast("int").alias("_edge_down"))
+    return edges.groupBy("userId").agg(
+        (F.sum("_up") + F.coalesce(F.sum("_edge_up"), F.lit(0))).cast("bigint").alias("n_upgrades"),
+        (F.sum("_down") + F.coalesce(F.sum("_edge_down"), F.lit(0))).cast("bigint").alias("n_downgrades"),
+        F.min("_first").getField("level").alias("first_level"),
+        F.max("_last").getField("level").alias("last_level"))
+
+
 def plays_per_period(periods: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """Plays per (user, period); periods without plays are absent."""
     return (periods.where(page_is("page", spec.play_event))

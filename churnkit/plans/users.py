@@ -82,6 +82,11 @@ def churn_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.churn_lead_time(_clean(spark, tables_dir))
 
 
+def user_level_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: free-to-paid and paid-to-free changes over time, as churn precursors."""
+    return behaviour.level_transitions(_clean(spark, tables_dir))
+
+
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-session events, plays, songs, time range and cancellation."""
     return behaviour.session_summary(_clean(spark, tables_dir))
