@@ -65,29 +65,32 @@ _UP = _powers(_BASE, SLICE)
 _DOWN = _powers(pow(_BASE, -1, 1 << 64), SLICE)
 
 
-def _hash_slice(folded: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _hash_slice(folded: bytes, prefix: int | None) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(folded, np.uint8)
     up, down = _UP, _DOWN
     if len(raw) > len(up):
         up, down = _powers(_BASE, len(raw)), _powers(pow(_BASE, -1, 1 << 64), len(raw))
     edges = np.flatnonzero(np.diff((raw != 0x20).view(np.int8), prepend=0, append=0))
     starts, ends = edges[::2], edges[1::2]
+    if prefix:
+        ends = np.minimum(ends, starts + prefix)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[:len(raw)], out=sums[1:])
     return starts, mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_hashes(texts: list[bytes], table: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], table: bytes, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word of ``texts``, and the position where each text's words begin.
 
-    The second array has one more entry than there are texts.
+    The second array has one more entry than there are texts.  With ``prefix``,
+    only the first bytes of each word count.
     """
     joined = b" ".join(texts).translate(table)
     starts, hashes, at = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
     while at < len(joined):
         end = joined.find(b" ", at + SLICE - 1)
         end = len(joined) if end < 0 or len(joined) - at <= SLICE else end
-        s, h = _hash_slice(joined[at:end])
+        s, h = _hash_slice(joined[at:end], prefix)
         starts.append(s + at)
         hashes.append(h)
         at = end
