@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -67,33 +68,29 @@ def _sketches(size: int):
 
 def _small_nodes(sets: DataFrame) -> DataFrame:
     """``node, id`` of all tree nodes with 2 to about NODE sets, found level by level."""
-    level = [F.xxhash64(F.lit(t), *(F.col("minwise")[t * DEPTH + d] for d in range(FIRST_DEPTH))) for t in range(TREES)]
-    rows = sets.select("id", F.posexplode(F.array(*level)).alias("tree", "node"))
+    def start(t: int):
+        own = [F.col("minwise")[t * DEPTH + d] for d in range(DEPTH)]
+        return F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), *own[:FIRST_DEPTH]).alias("node"), F.array(*own[FIRST_DEPTH:]).alias("more"))
+
+    rows = sets.select("id", F.explode(F.array(*map(start, range(TREES)))).alias("at")).select("id", "at.*")
     small = []
     for depth in range(FIRST_DEPTH, DEPTH + 1):
-        pivots = [F.min(F.col("id").bitwiseXOR(F.lit(p))).bitwiseXOR(F.lit(p)).alias(f"p{k}") for k, p in enumerate(_PIVOTS)]
-        sizes = rows.groupBy("node").agg(F.count("*").alias("n"), *pivots).where("n > 1")
-        rows = stored(rows.join(sizes, "node"), "nodes")
+        rows = stored(rows.join(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node"), "nodes")
         small.append(rows.where(F.col("n") <= NODE).select("node", "id"))
         rows = rows.where(F.col("n") > NODE)
         if rows.isEmpty():
             break
         if depth < DEPTH:
-            value = F.element_at("minwise", (F.col("tree") * DEPTH + depth + 1).cast("int"))
-            rows = rows.select("id", "tree", "node").join(sets.select("id", "minwise"), "id").select(
-                "id", "tree", F.xxhash64("node", value).alias("node"))
+            rows = rows.select("id", "tree", F.xxhash64("node", F.col("more")[depth - FIRST_DEPTH]).alias("node"), "more")
     else:
         # Sets that agree on every value: parts of bounded size, each with the node's pivots, which hold the parts together.
         parts = F.ceil(F.col("n") / NODE)
         small.append(rows.select(F.xxhash64("node", F.pmod(F.xxhash64("id", "tree"), parts)).alias("node"), "id"))
-        nodes = rows.groupBy("node").agg(F.max("n").alias("n"), *(F.max(f"p{k}").alias(f"p{k}") for k in range(len(_PIVOTS))))
-        small.append(nodes.select("node", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), *(f"p{k}" for k in range(len(_PIVOTS))))
-                     .select(F.xxhash64("node", "part").alias("node"),
-                             F.explode(F.array(*(f"p{k}" for k in range(len(_PIVOTS))))).alias("id")))
-    out = small[0]
-    for more in small[1:]:
-        out = out.union(more)
-    return out.distinct()
+        pivots = [F.min(F.col("id").bitwiseXOR(F.lit(p))).bitwiseXOR(F.lit(p)) for p in _PIVOTS]
+        nodes = rows.groupBy("node").agg(F.max("n").alias("n"), F.array(*pivots).alias("pivots"))
+        small.append(nodes.select("node", "pivots", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+                     .select(F.xxhash64("node", "part").alias("node"), F.explode("pivots").alias("id")))
+    return reduce(DataFrame.union, small).distinct()
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -218,7 +215,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = (nodes.repartition("node").sortWithinPartitions("node")
               .mapInArrow(_alike(percent / 100 - MARGIN * error), "ids array<long>").distinct())
     members = stored(groups.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id")), "members")
-    links = (members.join(docs, "id").select("group", "id", "text")
+    links = (docs.join(members.hint("shuffle_hash"), "id").select("group", "id", "text")
              .repartition("group").sortWithinPartitions("group")
              .mapInArrow(_confirmed(words, percent), "a long, b long"))
 
