@@ -54,7 +54,9 @@ def frequency_table(ids: np.ndarray) -> Table:
 def encode_block(ids: np.ndarray, table: Table) -> Block:
     n = len(ids)
     lanes = min(LANES, n // 64 + 1)
-    at = np.searchsorted(table.symbols, ids)
+    place = np.zeros(int(table.symbols[-1]) + 1 if n else 0, np.int64)
+    place[table.symbols] = np.arange(len(table.symbols))
+    at = place[ids]
     freq, below = table.freq[at], table.below[at]
     limit = freq << np.uint64(63 - PRECISION)
     x = np.full(lanes, _LOW, np.uint64)

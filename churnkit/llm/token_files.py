@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -40,56 +41,72 @@ _DDL = ("shard int, segment int, n_tokens long, ids array<long>, lengths array<l
 
 
 class WordTokens:
-    """Token ids of texts for a tokenizer that drops white space, so that each word has the same tokens everywhere.
+    """Token ids of texts for a lower-casing tokenizer that drops white space, so that a word has the same tokens everywhere.
 
-    A word is encoded when it is first seen; position 0 stands for the end of a document.
+    A word is encoded when it is first seen.  Position 0 stands for the end of
+    a document.
     """
 
     def __init__(self, definition: str, end: int):
-        self.tokenizer, self.end = Tokenizer.from_str(definition), end
-        self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
-        self.clear()
-
-    def clear(self) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.bytes[i] = len(token.removesuffix("</w>"))
         self.known: dict[bytes, int] = {}
-        self.tokens, self.sizes = np.array([self.end], np.uint32), np.ones(1, np.int64)
+        self.tokens, self.sizes, self.uses = np.array([end], np.uint32), np.ones(1, np.int64), np.zeros(1, np.int64)
+
+    def forget(self) -> None:
+        """Keep only the words that were used again."""
+        kept = np.flatnonzero(self.uses[1:] > 1) + 1
+        kept = kept[:REMEMBERED // 2]
+        words = list(self.known)
+        self.known = {words[k - 1]: i for i, k in enumerate(kept.tolist(), 1)}
+        kept = np.append(0, kept)
+        self.tokens, self.sizes, self.uses = self.gather(kept), self.sizes[kept], np.zeros(len(kept), np.int64)
+
+    def gather(self, which: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[which]
+        shift = (np.cumsum(self.sizes) - self.sizes)[which] - np.cumsum(sizes) + sizes
+        return self.tokens[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words, joined with a mark that none of them has."""
-        plain = [w for w in words if b"\0" not in w]
+        """Encode new words, many in one text: the tokens' lengths in bytes tell where each word ends."""
         tokens, sizes = [self.tokens], [self.sizes]
-        for at in range(0, len(plain), 2000):
-            ids = np.array(self.tokenizer.encode(" \0 ".join([w.decode() for w in plain[at:at + 2000]]), add_special_tokens=False).ids, np.uint32)
-            marks = np.flatnonzero(ids == self.mark[0])
-            tokens.append(np.delete(ids, marks))
-            sizes.append(np.diff(marks, prepend=-1, append=len(ids)) - 1)
-        others = [w for w in words if b"\0" in w]
-        for w in others:
-            ids = self.tokenizer.encode(w.decode(), add_special_tokens=False).ids
-            tokens.append(np.array(ids, np.uint32))
-            sizes.append(np.array([len(ids)]))
-        self.known.update(zip(plain + others, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
+        for at in range(0, len(words), 200):
+            some = [w.decode() for w in words[at:at + 200]]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.int64)
+            ends, after = np.cumsum([len(w) for w in words[at:at + 200]]), np.cumsum(self.bytes[ids])
+            last = np.searchsorted(after, ends)
+            # Lower-casing or composing characters can change a word's length: then each word is encoded by itself.
+            if all(w.isascii() or is_normalized("NFC", w) and len(w.lower().encode()) == len(w.encode()) for w in some) and after[-1] == ends[-1] and (after[last] == ends).all():
+                tokens.append(ids.astype(np.uint32))
+                sizes.append(np.diff(last, prepend=-1))
+            else:
+                for w in some:
+                    tokens.append(np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32))
+                    sizes.append(np.array([len(tokens[-1])]))
+        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
         self.tokens, self.sizes = np.concatenate(tokens), np.concatenate(sizes)
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All tokens, an end token after each text, and the number of tokens of each text."""
         words: list[bytes] = []
         ends = []
         for text in texts:
-            words += text.split()
+            # Folding merges words, but would turn other text into special tokens such as <|endoftext|>.
+            words += (text if b"<|" in text else text.lower()).split()
             ends.append(len(words))
         new = [w for w in set(words) if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.clear()
-            new = list(set(words))
+            self.forget()
+            new = [w for w in set(words) if w not in self.known]
         if new:
             self.learn(new)
         which = np.insert(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)), ends, 0)
-        sizes = self.sizes[which]
-        after = np.cumsum(sizes)
-        starts = (np.cumsum(self.sizes) - self.sizes)[which]
-        ids = self.tokens[np.repeat(starts - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)]
-        return ids, np.diff(after[np.array(ends) + np.arange(len(ends))], prepend=0)
+        self.uses += np.bincount(which, minlength=len(self.uses))
+        after = np.cumsum(self.sizes[which])
+        return self.gather(which), np.diff(after[np.array(ends) + np.arange(len(ends))], prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -110,7 +127,8 @@ def _segment(shard: int, number: int, ids: list[int], lengths: list[int], tokens
 def write_tokens(docs: DataFrame, path: str, definition: str, end: int = END, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text and write token files to ``path``, in ascending order of the integer id.
 
-    ``definition`` is the JSON text of a tokenizer that drops white space.
+    ``definition`` is the JSON text of a tokenizer that lower-cases and drops
+    white space.
     Each document ends with token ``end``; NULL and empty texts have only that
     one.  NULL ids come first, and rows may repeat.  No rows give no segments.
     """
