@@ -9,6 +9,7 @@ from churnkit.functions.columns import (
     utc_day_number,
     utc_date,
     is_clean_user,
+    on_page,
     page_is,
     flag,
     id_bucket,
@@ -19,6 +20,7 @@ __all__ = [
     "utc_day_number",
     "utc_date",
     "is_clean_user",
+    "on_page",
     "page_is",
     "flag",
     "id_bucket",

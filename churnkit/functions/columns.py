@@ -46,6 +46,11 @@ def page_is(page: str | Column, event: str) -> Column:
     return F.coalesce(_col(page) == F.lit(event), F.lit(False))
 
 
+def on_page(page: str | Column, event: str) -> Column:
+    """Exact page match for filters: plain equality, which the Parquet scan can use to skip row groups."""
+    return _col(page) == F.lit(event)
+
+
 def flag(cond: Column) -> Column:
     """1 where ``cond`` is true, otherwise 0 (also for NULL), as int."""
     return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("int")

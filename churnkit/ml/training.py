@@ -81,10 +81,11 @@ def fit(train: DataFrame, classifier, scale: bool = True) -> PipelineModel:
 def score(model: PipelineModel, users: DataFrame) -> DataFrame:
     """``userId, label, probability, prediction`` with probability of churn in [0, 1].
 
-    prediction is 1.0 exactly when probability exceeds 0.5.
+    prediction is 1.0 exactly when probability exceeds 0.5.  A model fitted on
+    users who all stayed knows one class only and gives probability 0.
     """
     scored = model.transform(users)
-    prob = vector_to_array("probability")[1]
+    prob = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     return scored.select("userId", F.col("label").cast("int"), prob.alias("probability"),
                          F.when(prob > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.functions import flag, id_bucket, is_clean_user, page_is, utc_day_number, utc_hour
+from churnkit.functions import flag, id_bucket, is_clean_user, on_page, page_is, utc_day_number, utc_hour
 from churnkit.operators.features import user_labels
 from churnkit.spec import DEFAULT_SPEC, FEATURE_COLUMNS, LogSpec
 
@@ -99,7 +99,7 @@ def level_transitions(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC, level: str
 
 def plays_per_period(periods: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """Plays per (user, period); periods without plays are absent."""
-    return (periods.where(page_is("page", spec.play_event))
+    return (periods.where(on_page("page", spec.play_event))
             .groupBy("userId", "period").agg(F.count(F.lit(1)).alias("n_plays")))
 
 
@@ -110,7 +110,7 @@ def avg_plays_per_period(per_period: DataFrame) -> DataFrame:
 
 def play_log(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """Clean plays with their UTC hour of day (NULL when ``ts`` is NULL)."""
-    return (clean.where(page_is(spec.page, spec.play_event))
+    return (clean.where(on_page(spec.page, spec.play_event))
             .withColumn("hour", utc_hour(spec.ts)))
 
 

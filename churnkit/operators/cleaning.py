@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.functions import flag, is_clean_user, page_is
+from churnkit.functions import flag, is_clean_user, on_page, page_is
 from churnkit.spec import DEFAULT_SPEC, FEATURE_COLUMNS, LogSpec
 
 
@@ -36,12 +36,12 @@ def flag_churn(df: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
 
 def churn_events(df: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """The cancellation confirmation events, flagged."""
-    return flag_churn(df, spec).where(F.col("churn") == 1)
+    return flag_churn(df.where(on_page(spec.page, spec.cancel_event)), spec)
 
 
 def downgrade_events(df: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """Downgrade page events flagged with ``downgrade`` = 1, the alternative churn signal."""
-    return flag_event(df, spec.downgrade_event, "downgrade", spec).where(F.col("downgrade") == 1)
+    return flag_event(df.where(on_page(spec.page, spec.downgrade_event)), spec.downgrade_event, "downgrade", spec)
 
 
 def select_events(df: DataFrame, pages: Sequence[str], spec: LogSpec = DEFAULT_SPEC) -> DataFrame:

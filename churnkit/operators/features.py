@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.functions import flag, is_clean_user, page_is, utc_day_number, utc_hour
+from churnkit.functions import flag, is_clean_user, on_page, page_is, utc_day_number, utc_hour
 from churnkit.operators.cleaning import clean_events, fill_features
 from churnkit.spec import DEFAULT_SPEC, LogSpec
 
@@ -26,7 +26,7 @@ def user_spine(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
 
 def churned_users(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """Distinct users with at least one cancellation confirmation."""
-    return (clean.where(page_is(spec.page, spec.cancel_event))
+    return (clean.where(on_page(spec.page, spec.cancel_event))
             .select(spec.user).distinct())
 
 
@@ -274,7 +274,7 @@ def user_gender(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
 
 def avg_play_hour(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """Per user with a play: mean UTC hour of day of the plays (arithmetic, not circular)."""
-    plays = clean.where(page_is(spec.page, spec.play_event))
+    plays = clean.where(on_page(spec.page, spec.play_event))
     return plays.groupBy(F.col(spec.user).alias("userId")).agg(
         F.avg(utc_hour(spec.ts).cast("double")).alias("avg_play_hour"))
 
@@ -301,7 +301,7 @@ def sessions_per_user(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFra
 
 def avg_songs_per_session(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """Per user with a play: mean non-NULL songs per session that has a play."""
-    plays = clean.where(page_is(spec.page, spec.play_event))
+    plays = clean.where(on_page(spec.page, spec.play_event))
     return (plays.groupBy(spec.user, spec.session)
             .agg(F.count(spec.song).alias("n_songs"))
             .groupBy(F.col(spec.user).alias("userId"))

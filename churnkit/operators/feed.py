@@ -56,9 +56,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     of an invalid line may be partly filled and must not be used.
     """
     text = F.col(line_col)
-    trimmed = F.trim(text)
+    # The parsers ignore what follows the first value; a second value or a stray bracket breaks one of the two wrappings.
     is_object = (F.json_object_keys(text).isNotNull()
-                 & trimmed.startswith("{") & trimmed.endswith("}"))
+                 & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+                 & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
     parsed = lines.withColumn("_f", F.from_json(text, _VARIANT_SCHEMA))
     checks, fields = [], []
     for name, dtype in LOG_FIELDS:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnkit.ml import evaluation, preparation, training
 from churnkit.operators import features
-from churnkit.plans.users import forecast_features
+from churnkit.plans.users import forecast_features, user_spine
 from churnkit.plans.workspace import latest_run, new_run, register_run, write_table
 from churnkit.sources import read_events
 
@@ -45,6 +45,12 @@ def model_users(spark: SparkSession, tables_dir: str, users: DataFrame | None =
     return preparation.stable_layout(users, _partitions(spark, users))
 
 
+def log_version(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever events join or leave the log; training runs are kept by it."""
+    n, total = read_events(spark, tables_dir).agg(F.count(F.lit(1)), F.sum(F.col("ts").cast("decimal(38,0)"))).first()
+    return f"{n}-{total or 0}"
+
+
 def _save_model(spark: SparkSession, tables_dir: str, name: str, model: PipelineModel) -> str:
     path = new_run(spark, tables_dir, f"model_{name}")
     model.write().save(path)
@@ -59,7 +65,7 @@ def load_model(spark: SparkSession, tables_dir: str, name: str) -> PipelineModel
 
 def split_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stable 80/20 split of users with three folds (md5 bucket seeded by 42)."""
-    users = features.user_features(read_events(spark, tables_dir), fill=True).select("userId")
+    users = user_spine(spark, tables_dir)
     return preparation.split_users(users).select("userId", "bucket", "split", "fold")
 
 
@@ -81,9 +87,10 @@ def _train_and_score(spark: SparkSession, tables_dir: str, name: str,
     data = model_users(spark, tables_dir, users).persist()
     try:
         model = training.fit(data.where(F.col("split") == "train"), make(), scale)
-        _save_model(spark, tables_dir, name, model)
+        run = f"{name}-{log_version(spark, tables_dir)}"
+        _save_model(spark, tables_dir, run, model)
         scored = training.score(model, data.where(F.col("split") == "test"))
-        return write_table(spark, tables_dir, f"predictions_{name}", scored)
+        return write_table(spark, tables_dir, f"predictions_{run}", scored)
     finally:
         data.unpersist()
 
@@ -112,10 +119,10 @@ _TRAIN_JOBS = {"logistic": train_logistic, "random_forest": train_random_forest,
 
 
 def _latest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out predictions of each compared model, from its latest training run."""
-    parts = []
+    """Held-out predictions of each compared model, from its latest training run on the log as it is."""
+    parts, version = [], log_version(spark, tables_dir)
     for name, job in _TRAIN_JOBS.items():
-        path = latest_run(spark, tables_dir, f"predictions_{name}")
+        path = latest_run(spark, tables_dir, f"predictions_{name}-{version}")
         pred = spark.read.parquet(path) if path else job(spark, tables_dir)
         parts.append(pred.select(F.lit(name).alias("model"), "userId", "label", "prediction"))
     out = parts[0]
@@ -136,10 +143,11 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance and rank of the six features in the evaluated random forest."""
-    model = load_model(spark, tables_dir, "random_forest")
+    run = f"random_forest-{log_version(spark, tables_dir)}"
+    model = load_model(spark, tables_dir, run)
     if model is None:
         train_random_forest(spark, tables_dir)
-        model = load_model(spark, tables_dir, "random_forest")
+        model = load_model(spark, tables_dir, run)
     rows = training.feature_importance(model)
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
@@ -183,7 +191,9 @@ def train_churn_models(spark: SparkSession, tables_dir: str) -> DataFrame:
             cv = training.mean_f1(training.cross_validate(train, make))
             model = training.fit(train, make())
             scored = training.score(model, test)
-            write_table(spark, tables_dir, f"predictions_{name}", scored)
+            run = f"{name}-{log_version(spark, tables_dir)}"
+            _save_model(spark, tables_dir, run, model)
+            write_table(spark, tables_dir, f"predictions_{run}", scored)
             test_f1 = evaluation.classification_metrics(scored).collect()[0]["weighted_f1"]
             rows.append([name, cv, test_f1, n_train, n_test])
             models[name] = model

@@ -17,13 +17,12 @@ from churnkit.functions import is_clean_user
 from churnkit.plans.models import load_model, train_churn_models
 from churnkit.plans.workspace import dataset_dir
 from churnkit.sources import read_events
+from churnkit.sources.tables import feed_path
 from churnkit.spec import LOG_COLUMNS
 from churnkit.streaming import feed_stream
 from churnkit.streaming.sinks import ChangelogSink, latest_by_key, read_changelog
 from churnkit.streaming.user_state import UserFeatureState
 
-FEED_PATTERN = "listen_lines*.parquet"
-
 
 def _folder(spark: SparkSession, tables_dir: str, name: str) -> str:
     return dataset_dir(spark, tables_dir, "streams", name)
@@ -37,7 +36,7 @@ def _run(query) -> None:
 
 def _lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None):
     """The feed files of the dataset folder as a stream."""
-    return feed_stream.read_feed_stream(spark, tables_dir, FEED_PATTERN, max_files_per_trigger)
+    return feed_stream.read_feed_stream(spark, feed_path(tables_dir), max_files_per_trigger)
 
 
 def run_ingest_stream(spark: SparkSession, lines: DataFrame, folder: str) -> None:

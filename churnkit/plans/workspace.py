@@ -18,6 +18,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.sources.tables import read_if_written
+
+
+RUN_SCHEMA = "name string, path string, created double"
+
 
 class WorkspaceError(RuntimeError):
     pass
@@ -59,17 +64,13 @@ def _registry(spark: SparkSession, tables_dir: str) -> str:
 def register_run(spark: SparkSession, tables_dir: str, name: str, path: str) -> None:
     """Record a completed run; call only after its output is fully written."""
     row = spark.createDataFrame([(name, path, time.time())],
-                                "name string, path string, created double")
+                                RUN_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(_registry(spark, tables_dir))
 
 
 def latest_run(spark: SparkSession, tables_dir: str, name: str) -> str | None:
     """Path of the newest registered run of ``name``, or None."""
-    reg = _registry(spark, tables_dir)
-    try:
-        runs = spark.read.parquet(reg)
-    except Exception:
-        return None
+    runs = read_if_written(spark, _registry(spark, tables_dir), RUN_SCHEMA)
     top = (runs.where(F.col("name") == name)
            .orderBy(F.desc("created"), F.desc("path")).limit(1).collect())
     return top[0]["path"] if top else None
@@ -97,11 +98,7 @@ def read_latest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame |
 
 def all_runs(spark: SparkSession, tables_dir: str, name: str) -> list[str]:
     """Paths of every registered run of ``name``, oldest first."""
-    reg = _registry(spark, tables_dir)
-    try:
-        runs = spark.read.parquet(reg)
-    except Exception:
-        return []
+    runs = read_if_written(spark, _registry(spark, tables_dir), RUN_SCHEMA)
     rows = (runs.where(F.col("name") == name).select("path", "created").distinct()
             .orderBy("created", "path").collect())
     return [r["path"] for r in rows]

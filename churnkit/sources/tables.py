@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from churnkit.spec import LOG_SCHEMA
 
@@ -23,6 +25,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written there; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_events(spark: SparkSession, tables_dir: str, name: str = "listen_events") -> DataFrame:
     """The event log as stored (18 columns)."""
     return read_table(spark, tables_dir, name)
@@ -45,5 +57,11 @@ def read_accounts(spark: SparkSession, tables_dir: str, name: str = "user_accoun
     return read_table(spark, tables_dir, name)
 
 
+def feed_path(tables_dir: str, name: str = "listen_lines") -> str:
+    """Pattern of the feed's files; each match is a Parquet file or a folder that Spark wrote."""
+    return os.path.join(tables_dir, f"{name}*.parquet")
+
+
 def read_feed_lines(spark: SparkSession, tables_dir: str, name: str = "listen_lines") -> DataFrame:
-    return read_table(spark, tables_dir, name)
+    """Every line of the feed; a folder without feed files is an error."""
+    return spark.read.parquet(feed_path(tables_dir, name))

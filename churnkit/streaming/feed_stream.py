@@ -15,16 +15,17 @@ FEED_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("line", T.StringType())])
 
 
-def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the feed's Parquet files as they land in ``folder`` (matching ``pattern``).
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files that match ``path``, those inside matching folders too.
 
-    Each file is read once; progress lives in the query's checkpoint.
+    Each file is read once; progress lives in the query's checkpoint.  A path
+    that matches nothing yet is an error, as in a batch read.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern)
+    spark.read.schema(FEED_SCHEMA).parquet(path)
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def parsed_stream(lines: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Update-mode results go through ``foreachBatch`` into an append-only change
 log: each micro-batch appends its changed rows tagged with the batch id and
-a per-attempt id.  A batch that is replayed after a failure (same id, same
-rows) adds a second attempt; readers keep one attempt per batch and, per
-key, the row of the latest batch.  Nothing is ever overwritten or deleted,
+a per-attempt id, and then registers the attempt as complete.  A batch that is
+replayed after a failure (same id, same rows) adds a second attempt; readers
+keep one complete attempt per batch and, per key, the row of the latest batch.  Nothing is ever overwritten or deleted,
 so a crash at any point leaves a readable table.
 """
 
@@ -17,6 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnkit.sources.tables import read_if_written
+
+
+ATTEMPT_SCHEMA = "batch_id long, attempt string"
+
+
+def attempts_path(path: str) -> str:
+    """Where a change log registers its complete attempts."""
+    return f"{path}_attempts"
+
+
+def register_attempt(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
+    """Mark an attempt as complete; call only after all its rows are written."""
+    (spark.createDataFrame([(batch_id, attempt)], ATTEMPT_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(attempts_path(path)))
+
 
 class ChangelogSink:
     """``foreachBatch`` target that appends each batch's rows to a change log."""
@@ -25,9 +41,11 @@ class ChangelogSink:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .withColumn("attempt", F.lit(uuid.uuid4().hex))
+         .withColumn("attempt", F.lit(attempt))
          .write.mode("append").parquet(self.path))
+        register_attempt(batch.sparkSession, self.path, batch_id, attempt)
 
 
 def changelog_schema(schema: T.StructType) -> T.StructType:
@@ -36,12 +54,10 @@ def changelog_schema(schema: T.StructType) -> T.StructType:
 
 
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All change rows, one attempt per batch (the first by attempt id)."""
-    try:
-        log = spark.read.schema(changelog_schema(schema)).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], changelog_schema(schema))
-    chosen = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    """All change rows, one complete attempt per batch (the first by attempt id)."""
+    log = read_if_written(spark, path, changelog_schema(schema))
+    attempts = read_if_written(spark, attempts_path(path), ATTEMPT_SCHEMA)
+    chosen = attempts.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return log.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 

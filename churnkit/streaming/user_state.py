@@ -28,8 +28,9 @@ from churnkit.functions import is_clean_user
 from churnkit.ml import training
 from churnkit.operators import features
 from churnkit.operators.feed import new_distinct_events
+from churnkit.sources.tables import read_if_written
 from churnkit.spec import LOG_COLUMNS, LOG_SCHEMA, USER_TABLE_COLUMNS
-from churnkit.streaming.sinks import changelog_schema, latest_by_key, read_changelog
+from churnkit.streaming.sinks import changelog_schema, latest_by_key, read_changelog, register_attempt
 
 FEATURE_VALUE_COLUMNS = tuple(c for c in USER_TABLE_COLUMNS if c != "userId") + ("gender",)
 SCORE_VALUE_COLUMNS = ("label", "probability", "prediction")
@@ -75,10 +76,7 @@ class UserFeatureState:
 
     # Views ----------------------------------------------------------------
     def appended(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(changelog_schema(LOG_SCHEMA)).parquet(self.path("appended"))
-        except Exception:
-            return self.spark.createDataFrame([], changelog_schema(LOG_SCHEMA))
+        return read_if_written(self.spark, self.path("appended"), changelog_schema(LOG_SCHEMA))
 
     def merged_log(self) -> DataFrame:
         return self.base_events.unionByName(self.appended().select(*LOG_COLUMNS))
@@ -108,6 +106,7 @@ class UserFeatureState:
     def _append(self, df: DataFrame, name: str, batch_id: int, attempt: str) -> None:
         (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(self.path(name)))
+        register_attempt(self.spark, self.path(name), batch_id, attempt)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` target: merge the batch's valid events and upsert users."""

@@ -115,3 +115,14 @@ def test_segments_follow_the_k_means_law(spark, tables):
     for u, s in seg.items():
         d = {k: sum((a - b) ** 2 for a, b in zip(scaled[u], c)) for k, c in centers.items()}
         assert d[s] <= min(d.values()) + 1e-4
+
+
+def test_a_model_fitted_on_users_who_all_stayed_gives_probability_zero(spark):
+    from churnkit.ml import training
+    from churnkit.spec import FEATURE_COLUMNS
+
+    rows = [(str(i), 0, *([float(i + k) for k in range(len(FEATURE_COLUMNS))])) for i in range(20)]
+    users = spark.createDataFrame(rows, ["userId", "label", *FEATURE_COLUMNS])
+    for make in (training.random_forest, training.logistic):
+        scored = training.score(training.fit(users, make()), users).collect()
+        assert {(r.probability < 0.5, r.prediction) for r in scored} == {(True, 0.0)}
