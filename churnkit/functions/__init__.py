@@ -8,6 +8,9 @@ from churnkit.functions.columns import (
     utc_hour,
     utc_day_number,
     utc_date,
+    utc_week_number,
+    week_start,
+    first_ms_from,
     is_clean_user,
     on_page,
     page_is,
@@ -19,6 +22,9 @@ __all__ = [
     "utc_hour",
     "utc_day_number",
     "utc_date",
+    "utc_week_number",
+    "week_start",
+    "first_ms_from",
     "is_clean_user",
     "on_page",
     "page_is",

@@ -31,6 +31,25 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(utc_day_number(ts).cast("int"))
 
 
+def first_ms_from(time: str | Column) -> Column:
+    """First whole epoch millisecond that is not before a timestamp.
+
+    An epoch-millisecond value is at or after the timestamp exactly when it is
+    at least this number.
+    """
+    return F.ceil(F.unix_micros(_col(time)) / F.lit(1000))
+
+
+def utc_week_number(ts: str | Column) -> Column:
+    """Number of the Monday-based UTC week of an epoch-millisecond value; week 0 holds 1970-01-01."""
+    return F.floor((utc_day_number(ts) + F.lit(3)) / F.lit(7))
+
+
+def week_start(week: str | Column) -> Column:
+    """The Monday that begins a numbered week, as a date."""
+    return F.date_from_unix_date((_col(week) * F.lit(7) - F.lit(3)).cast("int"))
+
+
 def is_clean_user(user: str | Column) -> Column:
     """True for events that carry a user: id neither NULL nor ''.
 

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.functions import flag, id_bucket, is_clean_user, on_page, page_is, utc_day_number, utc_hour
+from churnkit.functions import (flag, id_bucket, is_clean_user, on_page, page_is, utc_day_number, utc_hour,
+                                utc_week_number, week_start)
 from churnkit.operators.features import user_labels
 from churnkit.spec import DEFAULT_SPEC, FEATURE_COLUMNS, LogSpec
 
@@ -190,6 +191,63 @@ def session_summary(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame
     )
 
 
+def active_users_by_day(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
+    """Distinct users active on each day, in the 7 days and in the 28 days that end with it.
+
+    A user enters a count on an active day and leaves it when the span has
+    passed, unless active again before.  Adding up entries and exits per day
+    gives the counts without copying each active day into every span it is in.
+    Days without a user in the last 28 days are left out.
+    """
+    days = (clean.where(F.col(spec.ts).isNotNull())
+            .select(F.col(spec.user).alias("userId"), utc_day_number(spec.ts).alias("day")).distinct())
+    again = F.lead("day").over(Window.partitionBy("userId").orderBy("day"))
+
+    def change(day, *amounts):
+        names = ("users_1d", "users_7d", "users_28d")
+        return F.struct(day.alias("day"), *[F.lit(a).cast("bigint").alias(c) for c, a in zip(names, amounts)])
+
+    day = F.col("day")
+    moves = (days.withColumn("_again", again)
+             .select(F.inline(F.array(change(day, 1, 1, 1),
+                                      change(F.least(day + 7, F.col("_again")), 0, -1, 0),
+                                      change(F.least(day + 28, F.col("_again")), 0, 0, -1)))))
+    sums = [F.sum(c).alias(c) for c in ("users_1d", "users_7d", "users_28d")]
+    daily = moves.groupBy("day").agg(*sums)
+    # Days without events need a row too; from here on there are a few rows per day of the log.
+    gaps = (daily.where("users_1d > 0").select(F.explode(F.sequence(day, day + 28)).alias("day"))
+            .select(F.inline(F.array(change(day, 0, 0, 0)))))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (daily.unionByName(gaps).groupBy("day").agg(*sums)
+            .select("day", "users_1d", F.sum("users_7d").over(so_far).alias("users_7d"),
+                    F.sum("users_28d").over(so_far).alias("users_28d"),
+                    F.sum("users_1d").over(ahead).alias("_to_come"))
+            .where("users_28d > 0 AND _to_come > 0")
+            .select(F.date_from_unix_date(day.cast("int")).alias("day"), "users_1d", "users_7d", "users_28d"))
+
+
+def weekly_retention(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC,
+                     registration: str = "registration") -> DataFrame:
+    """Of the users who registered in one week, how many were active in each later week.
+
+    The log is reduced to one row per user and week before users are formed,
+    so a user's list of active weeks is as short as the log has weeks.
+    """
+    weekly = (clean.groupBy(F.col(spec.user).alias("userId"), utc_week_number(spec.ts).alias("active"))
+              .agg(F.min(registration).alias("registration")))
+    users = (weekly.groupBy("userId")
+             .agg(utc_week_number(F.min("registration")).alias("joined"), F.collect_set("active").alias("active"))
+             .where(F.col("joined").isNotNull()))
+    cohorts = users.groupBy("joined").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = (users.select("joined", F.explode("active").alias("active"))
+              .select("joined", (F.col("active") - F.col("joined")).cast("int").alias("week")).where("week >= 0")
+              .groupBy("joined", "week").agg(F.count(F.lit(1)).alias("n_active")))
+    return active.join(cohorts, "joined").select(
+        week_start("joined").alias("cohort_week"), "week", "cohort_users", "n_active",
+        (F.col("n_active") / F.col("cohort_users")).alias("retention"))
+
+
 def user_action_rates(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
     """Per user and page: events and events per active day (distinct UTC dates).
 

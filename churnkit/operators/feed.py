@@ -46,9 +46,13 @@ def _type_ok(kind: Column, dtype: T.DataType) -> Column:
 _VARIANT_SCHEMA = T.StructType([T.StructField(n, T.VariantType()) for n, _ in LOG_FIELDS])
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_lines(lines: DataFrame, line_col: str = "line", required: tuple[str, ...] = REQUIRED_FIELDS,
+                nan_as_text: bool = False) -> DataFrame:
     """Add the 18 log fields (typed) and ``reason`` (NULL for a valid line).
 
+    ``required`` names the fields a valid line must have.  ``nan_as_text``
+    accepts the text "NaN" as a number, which is how JSON writers store it.
+
     Keeps every input column.  The line is parsed once into a struct of the
     18 fields, each a VARIANT: an absent field is SQL NULL, a JSON null is a
     variant null, and every other value keeps its JSON type for the checks.
@@ -64,11 +68,14 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     checks, fields = [], []
     for name, dtype in LOG_FIELDS:
         raw = F.col(f"_f.{name}")
-        checks.append(raw.isNull() | _type_ok(F.schema_of_variant(raw), dtype))
+        fits = raw.isNull() | _type_ok(F.schema_of_variant(raw), dtype)
+        if nan_as_text and isinstance(dtype, T.DoubleType):
+            fits = fits | F.coalesce(F.try_variant_get(raw, "$", "string") == "NaN", F.lit(False))
+        checks.append(fits)
         fields.append(F.try_variant_get(raw, "$", dtype.simpleString()).alias(name))
     types_ok = reduce(lambda a, b: a & b, checks)
     required_ok = reduce(lambda a, b: a & b, [
-        F.col(f"_f.{n}").isNotNull() & ~F.is_variant_null(F.col(f"_f.{n}")) for n in REQUIRED_FIELDS])
+        F.col(f"_f.{n}").isNotNull() & ~F.is_variant_null(F.col(f"_f.{n}")) for n in required], F.lit(True))
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unparseable"))
               .when(~types_ok, F.lit("wrong_type"))
               .when(~required_ok, F.lit("missing_field")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit.operators import accounts, features
+from churnkit.operators import accounts, cleaning, features
 from churnkit.plans.workspace import read_latest, write_table
 from churnkit.sources import read_accounts, read_events
 
@@ -29,3 +29,9 @@ def attach_account_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = features.user_features(read_events(spark, tables_dir), fill=True)
     current = accounts.latest_accounts(read_accounts(spark, tables_dir))
     return accounts.attach_account_features(users, current)
+
+
+def audit_payment_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, events whose logged payment level agrees with, or differs from, the account at that time."""
+    clean = cleaning.clean_events(read_events(spark, tables_dir))
+    return accounts.audit_levels(clean, read_accounts(spark, tables_dir))

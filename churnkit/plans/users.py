@@ -186,6 +186,16 @@ def cohort_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.cohort_means(user_features_unfilled(spark, tables_dir))
 
 
+def active_users_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and four-weekly active users for every day of the log."""
+    return behaviour.active_users_by_day(_clean(spark, tables_dir))
+
+
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each week's new users still active in each later week."""
+    return behaviour.weekly_retention(_clean(spark, tables_dir))
+
+
 def user_action_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and page: events and events per active day."""
     return behaviour.user_action_rates(_clean(spark, tables_dir))

@@ -88,7 +88,7 @@ def write_table(spark: SparkSession, tables_dir: str, name: str, df: DataFrame,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     register_run(spark, tables_dir, name, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # a partitioned table without rows has no file to infer it from
 
 
 def read_latest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:

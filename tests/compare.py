@@ -11,7 +11,7 @@ from importlib import resources
 
 import duckdb
 
-TABLES = ("listen_events", "listen_lines", "user_accounts")
+TABLES = ("listen_events", "listen_lines", "user_accounts", "churn_scores")
 
 
 def reference_sql(name: str) -> str:
