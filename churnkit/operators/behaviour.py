@@ -144,12 +144,14 @@ def churn_rate_by_level(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC,
 
     The latest level is the level of the greatest non-NULL ``ts`` (ties to the
     greatest level); users whose every ``ts`` is NULL fall in the NULL group.
-    One aggregation per user, then one per level.
+    The log is first reduced to one row per user and level.
     """
-    ts = F.col(spec.ts)
-    per_user = clean.groupBy(spec.user).agg(
+    ts = F.col("_ts")
+    per_level = clean.groupBy(spec.user, level).agg(
+        F.max(spec.ts).alias("_ts"), F.max(flag(page_is(spec.page, spec.cancel_event))).alias("label"))
+    per_user = per_level.groupBy(spec.user).agg(
         F.max(F.when(ts.isNotNull(), F.struct(ts.alias("t"), F.col(level).alias("v")))).alias("_last"),
-        F.max(flag(page_is(spec.page, spec.cancel_event))).alias("label"))
+        F.max("label").alias("label"))
     return (per_user.groupBy(F.col("_last.v").alias("level")).agg(
         F.count(F.lit(1)).alias("n_users"),
         F.sum("label").cast("bigint").alias("n_churned"))
@@ -268,13 +270,17 @@ def user_action_rates(clean: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFra
                         F.try_divide(F.col("n_events").cast("double"), F.col("active_days"))))
 
 
-def cohort_action_rates(rates: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per label and page: events per user and per active day of the cohort."""
-    user_days = rates.groupBy("userId").agg(F.max("active_days").alias("active_days"))
-    cohorts = (labels.join(user_days, "userId", "left").groupBy("label").agg(
+def cohort_action_rates(rates: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per label and page: events per user and per active day of the cohort.
+
+    ``rates`` has a row per user and page, so it also tells who cancelled.
+    """
+    labels = rates.groupBy("userId").agg(
+        F.max(flag(page_is("page", spec.cancel_event))).alias("label"), F.max("active_days").alias("active_days"))
+    cohorts = (labels.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_users"),
         F.coalesce(F.sum("active_days"), F.lit(0)).alias("cohort_days")))
-    per_page = (rates.join(labels, "userId", "inner")
+    per_page = (rates.join(labels.select("userId", "label"), "userId", "inner")
                 .groupBy("label", "page").agg(F.sum("n_events").alias("n_events")))
     return (per_page.join(cohorts, "label", "inner").select(
         F.col("label").cast("int"), "page", F.col("n_users").cast("bigint"),

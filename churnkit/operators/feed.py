@@ -82,30 +82,11 @@ def parse_lines(lines: DataFrame, line_col: str = "line", required: tuple[str, .
     return parsed.select(*lines.columns, *fields, reason.alias("reason"))
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Give a feed that fits in fewer partitions than the cluster has cores one
-    partition per core.
-
-    Parsing costs far more per byte than reading, so a small feed (one file, a
-    single split) would otherwise parse on one core.  A feed that already
-    spans as many partitions as cores is returned as is, without a shuffle.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def valid_events(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Valid lines as log events (``keep`` columns first, then the 18 fields)."""
     return parsed.where(F.col("reason").isNull()).select(*keep, *[n for n, _ in LOG_FIELDS])
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    """Invalid lines with their reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("line_id", "received", "line", "reason")
-
-
 def late_events(valid_with_received: DataFrame, threshold_ms: int = 86_400_000) -> DataFrame:
     """Valid feed events delivered more than ``threshold_ms`` after their ``ts``.
 

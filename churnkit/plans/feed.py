@@ -21,7 +21,7 @@ from churnkit.functions import is_clean_user
 from churnkit.operators import features
 from churnkit.operators import feed as feed_ops
 from churnkit.operators.feed import new_distinct_events
-from churnkit.plans.workspace import (all_runs, dataset_dir, new_run, read_runs, register_run,
+from churnkit.plans.workspace import (all_runs, dataset_dir, log_version, new_run, read_runs, register_run,
                                        write_table)
 from churnkit.streaming.user_state import UserFeatureState
 from churnkit.sources import read_events, read_feed_lines
@@ -39,7 +39,7 @@ def _parsed_batch(lines: DataFrame) -> DataFrame:
 
     The raw text is kept only for quarantined lines.
     """
-    parsed = feed_ops.parse_lines(feed_ops.spread(lines.select("line_id", "received", "line")))
+    parsed = feed_ops.parse_lines(lines.select("line_id", "received", "line"))
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
     return parsed.select(
         "line_id", "received", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
@@ -67,7 +67,7 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid feed events delivered more than a day after they happened."""
-    parsed = feed_ops.parse_lines(feed_ops.spread(read_feed_lines(spark, tables_dir)))
+    parsed = feed_ops.parse_lines(read_feed_lines(spark, tables_dir))
     valid = feed_ops.valid_events(parsed, keep=("line_id", "received"))
     return feed_ops.late_events(valid)
 
@@ -116,18 +116,13 @@ def merge_feed_into_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_log(spark, tables_dir)
 
 
-def merged_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined feed lines of every merge run, each line once."""
-    batches = read_runs(spark, all_runs(spark, tables_dir, "feed_batch"), BATCH_SCHEMA)
-    return (batches.where(F.col("outcome") == "quarantine")
-            .select("line_id", "received", "line", "reason").dropDuplicates(["line_id"]))
+def state_name(version: str) -> str:
+    """Name of the user feature table that belongs to one version of the stored log."""
+    return f"user_features_state-{version}"
 
 
-STATE_NAME = "user_features_state"
-
-
-def _state_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame | None, list[str]]:
-    runs = all_runs(spark, tables_dir, STATE_NAME)
+def _state_run(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame | None, list[str]]:
+    runs = all_runs(spark, tables_dir, name)
     if not runs:
         return None, []
     path = runs[-1]
@@ -135,12 +130,13 @@ def _state_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame | None,
     return spark.read.parquet(f"{path}/table"), covered
 
 
-def _write_state(spark: SparkSession, tables_dir: str, table: DataFrame, covered: list[str]) -> DataFrame:
-    path = new_run(spark, tables_dir, STATE_NAME)
+def _write_state(spark: SparkSession, tables_dir: str, name: str, table: DataFrame,
+                 covered: list[str]) -> DataFrame:
+    path = new_run(spark, tables_dir, name)
     table.write.mode("errorifexists").parquet(f"{path}/table")
     spark.createDataFrame([(p,) for p in covered], "path string").coalesce(1) \
         .write.mode("errorifexists").parquet(f"{path}/covered")
-    register_run(spark, tables_dir, STATE_NAME, path)
+    register_run(spark, tables_dir, name, path)
     return spark.read.parquet(f"{path}/table")
 
 
@@ -153,15 +149,18 @@ def upsert_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, inserts new users and keeps everyone else.  The gender index is
     refit from the counts and reapplied to every row, since a shift in counts
     can renumber it.  When every appended run is already applied, nothing is
-    written.
+    written.  When the stored log itself has changed, the table starts anew
+    from a summary of the log as it is.
     """
-    base = UserFeatureState(spark, dataset_dir(spark, tables_dir, "refresh_base"),
+    version = log_version(spark, tables_dir)
+    name = state_name(version)
+    base = UserFeatureState(spark, dataset_dir(spark, tables_dir, "refresh_base", version),
                             read_events(spark, tables_dir))
     base.ensure_base()
     base_run = base.base_run()
-    state, covered = _state_run(spark, tables_dir)
+    state, covered = _state_run(spark, tables_dir, name)
     if state is None:
-        state = _write_state(spark, tables_dir, spark.read.parquet(f"{base_run}/features"), [])
+        state = _write_state(spark, tables_dir, name, spark.read.parquet(f"{base_run}/features"), [])
         covered = []
     appended = all_runs(spark, tables_dir, "feed_appended")
     pending = [p for p in appended if p not in covered]
@@ -179,7 +178,7 @@ def upsert_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = state.join(touched, "userId", "left_anti")
     table = features.attach_gender_index(kept.drop("gender_dum"), index) \
         .select(*USER_TABLE_COLUMNS, "gender").unionByName(fresh)
-    return _write_state(spark, tables_dir, table, appended).select(*USER_TABLE_COLUMNS)
+    return _write_state(spark, tables_dir, name, table, appended).select(*USER_TABLE_COLUMNS)
 
 
 def refresh_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from churnkit.ml import evaluation, preparation, training
 from churnkit.operators import features
-from churnkit.plans.users import forecast_features, user_spine
-from churnkit.plans.workspace import latest_run, new_run, register_run, write_table
+from churnkit.plans.users import forecast_features, user_labels, user_spine
+from churnkit.plans.workspace import latest_run, log_version, new_run, register_run, write_table
 from churnkit.sources import read_events
 
 
@@ -28,13 +28,12 @@ from churnkit.sources import read_events
 USERS_PER_PARTITION = 100_000
 
 
-def _partitions(spark: SparkSession, users: DataFrame) -> int:
-    """Partitions for the model input: one per ``USERS_PER_PARTITION`` users,
-    at most ``spark.sql.shuffle.partitions``.  Derived from the data alone, so
-    the layout, and with it every seeded fit, repeats from run to run."""
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    n_users = users.count()
-    return max(1, min(cap, -(-n_users // USERS_PER_PARTITION)))
+def _partitions(users: DataFrame) -> int:
+    """Partitions for the model input: one per ``USERS_PER_PARTITION`` users.
+
+    Derived from the data alone, so the layout, and with it every seeded fit,
+    repeats from run to run in any session."""
+    return max(1, -(-users.count() // USERS_PER_PARTITION))
 
 
 def model_users(spark: SparkSession, tables_dir: str, users: DataFrame | None = None) -> DataFrame:
@@ -42,13 +41,7 @@ def model_users(spark: SparkSession, tables_dir: str, users: DataFrame | None =
     if users is None:
         users = features.user_features(read_events(spark, tables_dir), fill=True)
     users = write_table(spark, tables_dir, "model_input", preparation.split_users(users))
-    return preparation.stable_layout(users, _partitions(spark, users))
-
-
-def log_version(spark: SparkSession, tables_dir: str) -> str:
-    """Changes whenever events join or leave the log; training runs are kept by it."""
-    n, total = read_events(spark, tables_dir).agg(F.count(F.lit(1)), F.sum(F.col("ts").cast("decimal(38,0)"))).first()
-    return f"{n}-{total or 0}"
+    return preparation.stable_layout(users, _partitions(users))
 
 
 def _save_model(spark: SparkSession, tables_dir: str, name: str, model: PipelineModel) -> str:
@@ -154,8 +147,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of predicting that nobody churns on the test users."""
-    users = preparation.split_users(
-        features.user_features(read_events(spark, tables_dir), fill=True))
+    users = preparation.split_users(user_labels(spark, tables_dir))
     return evaluation.majority_baseline(users.where(F.col("split") == "test"))
 
 

@@ -10,12 +10,15 @@ to keep it going.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.functions import is_clean_user
-from churnkit.plans.models import load_model, train_churn_models
-from churnkit.plans.workspace import dataset_dir
+from churnkit.plans.models import train_churn_models
+from churnkit.plans.workspace import dataset_dir, latest_run, log_version
 from churnkit.sources import read_events
 from churnkit.sources.tables import feed_path
 from churnkit.spec import LOG_COLUMNS
@@ -112,33 +115,34 @@ def stream_user_activity(spark: SparkSession, tables_dir: str,
     return latest_by_key(changes, ["userId"], ["n_events", "n_plays", "first_ts", "last_ts"])
 
 
-def _run_user_state(spark: SparkSession, tables_dir: str, name: str, state: UserFeatureState,
-                    max_files_per_trigger: int | None = None) -> None:
-    folder = _folder(spark, tables_dir, name)
+def _run_user_state(spark: SparkSession, tables_dir: str, folder: str, model: PipelineModel | None = None,
+                    max_files_per_trigger: int | None = None) -> UserFeatureState:
+    """Bring the user state in ``folder`` up to date; a new folder starts from the log and reads the whole feed."""
+    state = UserFeatureState(spark, f"{folder}/state", read_events(spark, tables_dir), model)
     state.ensure_base()
     valid = feed_stream.valid_stream(_lines(spark, tables_dir, max_files_per_trigger))
     q = (valid.writeStream.foreachBatch(state)
          .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     _run(q)
+    return state
 
 
 def stream_user_features(spark: SparkSession, tables_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """User feature table kept current as feed events stream in."""
-    state = UserFeatureState(spark, _folder(spark, tables_dir, "user_features") + "/state",
-                             read_events(spark, tables_dir))
-    _run_user_state(spark, tables_dir, "user_features", state, max_files_per_trigger)
-    return state.features()
+    """User feature table kept current as feed events stream in; a changed log starts a new state."""
+    folder = _folder(spark, tables_dir, f"user_features/{log_version(spark, tables_dir)}")
+    return _run_user_state(spark, tables_dir, folder, None, max_files_per_trigger).features()
 
 
 def stream_score_users(spark: SparkSession, tables_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Churn scores of users, redone with the saved model whenever their features change."""
-    model = load_model(spark, tables_dir, "selected")
-    if model is None:
+    """Churn scores of users, redone with the saved model whenever their features change.
+
+    A retrained model or a changed log starts a new state, so no user keeps a score of an older model.
+    """
+    if latest_run(spark, tables_dir, "model_selected") is None:
         train_churn_models(spark, tables_dir)
-        model = load_model(spark, tables_dir, "selected")
-    state = UserFeatureState(spark, _folder(spark, tables_dir, "score_users") + "/state",
-                             read_events(spark, tables_dir), model)
-    _run_user_state(spark, tables_dir, "score_users", state, max_files_per_trigger)
-    return state.scores()
+    path = latest_run(spark, tables_dir, "model_selected")
+    trained = os.path.basename(path).removeprefix("run=")
+    folder = _folder(spark, tables_dir, f"score_users/{log_version(spark, tables_dir)}/{trained}")
+    return _run_user_state(spark, tables_dir, folder, PipelineModel.load(path), max_files_per_trigger).scores()

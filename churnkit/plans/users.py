@@ -122,16 +122,14 @@ def sessions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.sessions_per_user(_clean(spark, tables_dir))
 
 
-def approx_sessions_per_user(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sessions per user (HyperLogLog++, NULL session counts as one).
+def approx_sessions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per user as a double, for callers that accept an estimate.
 
-    Sketches merge map-side, so a user with very many sessions costs one small
-    sketch per task instead of a shuffle of all its (user, session) pairs.
+    Most users have few sessions, so the exact count moves less data than one
+    sketch per user and task would.
     """
-    s = F.col(DEFAULT_SPEC.session)
-    est = F.approx_count_distinct(s, rsd) + F.max(s.isNull().cast("int"))
-    return (_clean(spark, tables_dir).groupBy(F.col(DEFAULT_SPEC.user).alias("userId"))
-            .agg(F.greatest(est, F.lit(1)).cast("double").alias("n_sessions_est")))
+    return sessions_per_user(spark, tables_dir).select(
+        "userId", F.col("n_sessions").cast("double").alias("n_sessions_est"))
 
 
 def avg_songs_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,9 +201,7 @@ def user_action_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_action_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per churn cohort and page: events per user and per active day."""
-    clean = _clean(spark, tables_dir)
-    return behaviour.cohort_action_rates(behaviour.user_action_rates(clean),
-                                         features.user_labels(clean))
+    return behaviour.cohort_action_rates(user_action_rates(spark, tables_dir))
 
 
 def duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.sources.tables import read_if_written
+from churnkit.sources.tables import read_events, read_if_written
 
 
 RUN_SCHEMA = "name string, path string, created double"
@@ -51,6 +51,12 @@ def dataset_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return os.path.join(output_root(spark), "churnkit", key, *parts)
 
 
+def log_version(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever events join or leave the log; what is derived from the log is kept by it."""
+    n, total = read_events(spark, tables_dir).agg(F.count(F.lit(1)), F.sum(F.col("ts").cast("decimal(38,0)"))).first()
+    return f"{n}-{total or 0}"
+
+
 def new_run(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A fresh, never-used folder for one run of ``name``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

@@ -52,12 +52,9 @@ class UserFeatureState:
     # Base snapshot -------------------------------------------------------
     def ensure_base(self) -> None:
         """Write the base snapshot unless a complete one exists."""
-        marker = self.path("base/_COMPLETE")
-        try:
-            self.spark.read.text(marker).count()
+        marker = self.path("base/complete")
+        if not read_if_written(self.spark, marker, "value string").isEmpty():
             return
-        except Exception:
-            pass
         run = f"{self.path('base')}/run={uuid.uuid4().hex}"
         clean = self.base_events.where(is_clean_user("userId"))
         features.session_partials(clean).write.parquet(f"{run}/partials")
@@ -69,10 +66,10 @@ class UserFeatureState:
         if self.model is not None:
             training.score(self.model, self.spark.read.parquet(f"{run}/features")) \
                 .write.parquet(f"{run}/scores")
-        self.spark.createDataFrame([(run,)], "value string").coalesce(1).write.text(marker)
+        self.spark.createDataFrame([(run,)], "value string").coalesce(1).write.parquet(marker)
 
     def base_run(self) -> str:
-        return self.spark.read.text(self.path("base/_COMPLETE")).collect()[0]["value"]
+        return self.spark.read.parquet(self.path("base/complete")).collect()[0]["value"]
 
     # Views ----------------------------------------------------------------
     def appended(self) -> DataFrame:
@@ -141,4 +138,3 @@ class UserFeatureState:
         self._append(table, "features", batch_id, attempt)
         if self.model is not None:
             self._append(training.score(self.model, table), "scores", batch_id, attempt)
-        candidates.unpersist()

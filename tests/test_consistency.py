@@ -13,6 +13,7 @@ from churnkit.operators import cleaning, features
 from churnkit.plans import accounts, models, profiling, users
 from churnkit.sources import read_events
 from churnkit.spec import FEATURE_COLUMNS
+from tests.compare import as_multiset
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +23,7 @@ def tables(data_dir):
 
 def test_user_table_equals_its_parts_joined(spark, tables):
     log = read_events(spark, tables)
-    clean = cleaning.clean_events(log)
+    clean = cleaning.cleaning.clean_events(log)
     fused = {r["userId"]: r for r in features.user_features(log, fill=False).collect()}
     parts = [features.user_labels(clean), features.avg_play_hour(clean),
              features.user_gender(clean).drop("gender"), features.days_active(clean),
@@ -87,7 +88,7 @@ def test_account_upsert_is_idempotent(spark, tables):
 
 def test_generic_category_index_and_feature_join(spark, tables):
     log = read_events(spark, tables)
-    clean = cleaning.clean_events(log)
+    clean = cleaning.cleaning.clean_events(log)
     levels = {r["level"]: r["level_index"] for r in features.index_category(clean, "level").collect()}
     counts = {r["level"]: r["n"] for r in clean.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
     non_null = sorted((v for v in counts if v is not None), key=lambda v: (-counts[v], v))
@@ -106,3 +107,12 @@ def test_mllib_grid_search_agrees_with_fold_loop(spark, data_dir):
     for reg in (0.0, 0.1):
         folds = training.cross_validate(train, lambda reg=reg: training.logistic(reg_param=reg))
         assert table[reg]["cv_f1"] == pytest.approx(training.mean_f1(folds))
+
+
+def test_many_categories_give_the_same_features(spark, data_dir, monkeypatch):
+    log = read_events(spark, os.path.join(data_dir, "odd"))
+    few = as_multiset(features.user_features(log).collect())
+    gender = as_multiset(features.user_gender(cleaning.clean_events(log)).collect())
+    monkeypatch.setattr(features, "MAX_CATEGORIES", 1)
+    assert as_multiset(features.user_features(log).collect()) == few
+    assert as_multiset(features.user_gender(cleaning.clean_events(log)).collect()) == gender

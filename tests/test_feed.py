@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from churnkit.operators import feed as feed_ops
 from churnkit.operators import features
 from churnkit.plans import feed
-from churnkit.plans.workspace import all_runs
+from churnkit.plans.workspace import all_runs, log_version
 from churnkit.spec import LOG_FIELDS
 from tests.compare import as_multiset, duckdb_rows, reference_sql
 
@@ -119,9 +119,11 @@ def test_refresh_equals_rebuild_on_merged_log_and_is_a_no_op_without_new_lines(s
     refreshed = feed.refresh_user_features(spark, dataset_copy)
     rebuilt = features.user_features(feed.merged_log(spark, dataset_copy))
     assert as_multiset(refreshed.collect()) == as_multiset(rebuilt.collect())
-    before = all_runs(spark, dataset_copy, feed.STATE_NAME)
+    name = feed.state_name(log_version(spark, dataset_copy))
+    before = all_runs(spark, dataset_copy, name)
+    assert before
     again = feed.refresh_user_features(spark, dataset_copy)
-    assert all_runs(spark, dataset_copy, feed.STATE_NAME) == before
+    assert all_runs(spark, dataset_copy, name) == before
     assert as_multiset(again.collect()) == as_multiset(refreshed.collect())
 
 
@@ -129,3 +131,18 @@ def test_late_events_exceed_one_day(spark, data_dir):
     late = feed.late_feed_events(spark, os.path.join(data_dir, "sf0.01"))
     assert late.where(F.col("lateness_ms") <= 86_400_000).count() == 0
     assert late.count() > 0
+
+
+def test_refreshed_features_follow_a_grown_log(spark, dataset_copy):
+    feed.refresh_user_features(spark, dataset_copy)
+    path = os.path.join(dataset_copy, "listen_events.parquet")
+    log = pq.read_table(path)
+    first = log.slice(0, 50)
+    newcomer = first.set_column(first.schema.get_field_index("userId"), "userId", pa.array(["newcomer"] * 50))
+    os.remove(path)
+    pq.write_table(pa.concat_tables([log, newcomer.cast(log.schema)]), path)
+    spark.catalog.refreshByPath(path)
+    refreshed = feed.refresh_user_features(spark, dataset_copy)
+    assert refreshed.where("userId = 'newcomer'").count() == 1
+    rebuilt = features.user_features(feed.merged_log(spark, dataset_copy))
+    assert as_multiset(refreshed.collect()) == as_multiset(rebuilt.collect())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnkit.ml import training
 from churnkit.plans import streams
+from churnkit.plans.models import load_model
 from churnkit.streaming import feed_stream
 from churnkit.streaming.user_state import UserFeatureState
 from tests.compare import as_multiset, duckdb_rows, reference_sql
@@ -98,7 +99,7 @@ def test_stream_scores_equal_batch_scoring_of_final_features(spark, split_datase
     src, folder, land_rest = split_dataset
     land_rest()
     scores = streams.stream_score_users(spark, folder, max_files_per_trigger=2)
-    model = streams.load_model(spark, folder, "selected")
+    model = load_model(spark, folder, "selected")
     final = streams.stream_user_features(spark, folder)
     direct = training.score(model, final)
     assert as_multiset(scores.collect()) == as_multiset(direct.collect())
