@@ -275,7 +275,7 @@ def segment_users(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame
     """Four behavioural segments by k-means over the train-scaled features of all users."""
     users = features.user_features(read_events(spark, tables_dir), fill=True)
     split = write_table(spark, tables_dir, "segment_input", preparation.split_users(users))
-    split = preparation.stable_layout(split, _partitions(spark, split))
+    split = preparation.stable_layout(split, _partitions(split))
     vec = preparation.assembler().transform(split)
     scaled = preparation.scaler().fit(vec.where(F.col("split") == "train")).transform(vec).persist()
     try:
