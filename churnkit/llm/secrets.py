@@ -17,17 +17,21 @@ from churnkit.llm.storage import new_folder, read_table, stored
 
 
 class Rule(NamedTuple):
-    """``pattern`` finds candidates; those count whose ``group`` has at least ``least`` characters."""
+    """``pattern`` finds candidates; those count whose ``group`` has at least ``least`` characters.
+
+    ``sure``, if given, matches in exactly those texts that hold a candidate that counts.
+    """
     kind: str
     pattern: str
     group: int = 0
     least: int = 0
+    sure: str = ""
 
 
 BASE = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
-    Rule("hex", r"[0-9a-f]+", 0, 32),
+    Rule("access", r"AKIA[A-Z0-9]+", 0, 16, r"AKIA[A-Z0-9]{12}"),
+    Rule("hex", r"[0-9a-f]+", 0, 32, r"[0-9a-f]{32}"),
 )
 RULES = (
     *BASE,
@@ -54,9 +58,8 @@ def find_secrets(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     """
     def candidates(rule: Rule):
         pattern = F.lit(rule.pattern)
-        # Runs that are too short can't count, so a text without a long one is not taken apart.
-        sure = rule.pattern.removesuffix("+") + f"{{{rule.least},}}" if rule.least else rule.pattern
-        return F.when(F.col("text").rlike(sure if rule.group == 0 else rule.pattern), F.arrays_zip(
+        # A text without a candidate that counts is not taken apart.
+        return F.when(F.col("text").rlike(rule.sure or rule.pattern), F.arrays_zip(
             F.split("text", rule.pattern, -1).alias("gap"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("match"),
             F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("secret")))
 

@@ -146,6 +146,13 @@ def test_secrets_are_found_once_per_content(spark, nothing):
     assert secrets.scan_versions(nothing, ledger).count() == 0
 
 
+def test_access_keys_count_from_sixteen_characters_on(spark):
+    # Made-up keys.
+    texts = [(str(n), "key " + "AKIA" + "Q" * (n - 4)) for n in (15, 16, 19, 20)]
+    found = secrets.find_secrets(spark.createDataFrame(texts, "blob string, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(str(n), "access", 4, 4 + n) for n in (16, 19, 20)]
+
+
 def test_entropy_coding_round_trip():
     draw = np.random.default_rng(1)
     for n in (0, 1, 63, 64, 5000, 200_000):
