@@ -85,8 +85,10 @@ def scan_versions(versions: DataFrame, ledger: str, id_col: str = "doc_id", text
     seen = spark.read.schema(_SCANNED).parquet(f"{ledger}/scanned").where(F.col("rules") == version)
     unseen = stored(paths.groupBy("blob").agg(F.min("id").alias("id")).join(seen, "blob", "left_anti"), "unseen")
 
-    # One version of each new content is scanned; only its text moves.
-    texts = versions.join(unseen.hint("shuffle_hash"), ["id", "blob"], "left_semi").select("blob", "text")
+    # One version of each new content is scanned.  As a struct, a NULL id equals itself; a version that repeats counts once.
+    version_key = F.struct("id", "blob").alias("key")
+    texts = (versions.select(version_key, "blob", "text").join(unseen.select(version_key).hint("shuffle_hash"), "key", "left_semi")
+             .dropDuplicates(["key"]).select("blob", "text"))
     find_secrets(texts, rules).select("blob", version.alias("rules"), "kind", "start", "end").write.mode("append").parquet(f"{ledger}/findings")
     unseen.select("blob", version.alias("rules")).write.mode("append").parquet(f"{ledger}/scanned")
 

@@ -153,6 +153,18 @@ def test_access_keys_count_from_sixteen_characters_on(spark):
     assert sorted(tuple(r) for r in found) == [(str(n), "access", 4, 4 + n) for n in (16, 19, 20)]
 
 
+def test_secrets_of_repeated_versions_and_of_null_ids(spark):
+    # Made-up secrets.
+    first, second = "a token: abcdefgh1 and token: abcdefgh2", "b token: abcdefgh3"
+    versions = spark.createDataFrame([(1, first), (1, first), (None, second), (None, second)], "doc_id long, text string")
+    ledger = secrets.new_ledger(spark)
+    spans = {1: [(2, 18), (23, 39)], None: [(2, 18)], 7: [(2, 18)]}
+    for table in (versions, spark.createDataFrame([(7, second)], versions.schema)):
+        found = secrets.scan_versions(table, ledger).collect()
+        assert len(found) == table.count()
+        assert all([(s.start, s.end) for s in r.secrets] == spans[r.doc_id] for r in found)
+
+
 def test_entropy_coding_round_trip():
     draw = np.random.default_rng(1)
     for n in (0, 1, 63, 64, 5000, 200_000):
