@@ -77,8 +77,8 @@ class WordTokens:
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.int64)
             ends, after = np.cumsum([len(w) for w in words[at:at + 200]]), np.cumsum(self.bytes[ids])
             last = np.searchsorted(after, ends)
-            # Lower-casing or composing characters can change a word's length: then each word is encoded by itself.
-            if all(w.isascii() or is_normalized("NFC", w) and len(w.lower().encode()) == len(w.encode()) for w in some) and after[-1] == ends[-1] and (after[last] == ends).all():
+            # Lower-casing or composing characters can change a word's length, and a word of one no-break space has no token: then each word is encoded by itself.
+            if all(w.isascii() or is_normalized("NFC", w) and len(w.lower().encode()) == len(w.encode()) for w in some) and len(ids) and after[-1] == ends[-1] and (after[last] == ends).all():
                 tokens.append(ids.astype(np.uint32))
                 sizes.append(np.diff(last, prepend=-1))
             else:

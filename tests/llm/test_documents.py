@@ -189,6 +189,13 @@ def test_token_files_return_what_the_tokenizer_gives(spark, docs, rows, nothing)
     assert token_files.tokenize(nothing, definition).count() == 0
 
 
+@pytest.mark.parametrize("text", ["\u00a0", "\u3000 \u2028 \x85"])
+def test_words_without_tokens_leave_only_the_end_token(spark, text):
+    definition = token_files.tokenizer_definition("word_bpe_49k.json")
+    found = token_files.tokenize(spark.createDataFrame([(1, text)], "doc_id long, text string"), definition).collect()
+    assert [(r.doc_id, r.n_tokens) for r in found] == [(1, 1)]
+
+
 def test_greedy_piece_counts():
     pieces = {(97,), (97, 98), (97, 98, 99, 100), (98,), (99,), (99, token_counts.END), (token_counts.END,), (100, 100)}
     automaton = token_counts.build_automaton(sorted(pieces))
