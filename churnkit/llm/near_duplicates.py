@@ -7,6 +7,12 @@ larger one branches again.  Several trees make it likely that a pair at the
 threshold meets in one of them (``1 - (1 - s**2)**trees`` for similarity ``s``
 after two branchings: 0.9999 for 0.85 and 8 trees).  Every reported link is
 confirmed on the full shingle sets.
+
+Each further branching could part a pair, so a large node is searched twice.
+The first walk joins most of what is connected.  The second starts again from
+the nodes after two branchings and compares only sets that are still apart.  It
+branches each set several ways at once, so that a pair's meetings don't get
+fewer with depth, and compares all that remains without any cut.
 """
 
 from __future__ import annotations
@@ -29,6 +35,8 @@ FIRST_DEPTH = 2
 DEPTH = 8
 #: Largest node that is compared exhaustively.
 NODE = 64
+#: Sets of a part in the second search, and the ways in which it branches each set, on two minwise values each.
+PART, WAYS = 256, 3
 #: Standard errors by which an estimate may fall short of the threshold and still be confirmed.
 MARGIN = 3.5
 
@@ -66,18 +74,19 @@ def _sketches(size: int):
     return sketch
 
 
-def _small_nodes(sets: DataFrame) -> DataFrame:
-    """``node, id`` of all tree nodes with 2 to about NODE sets, found level by level."""
+def _small_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, id`` of all tree nodes with 2 to about NODE sets, found level by level, and ``id, tree, node`` of the larger ones of the first level."""
     def start(t: int):
         own = [F.col("minwise")[t * DEPTH + d] for d in range(DEPTH)]
         return F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), *own[:FIRST_DEPTH]).alias("node"), F.array(*own[FIRST_DEPTH:]).alias("more"))
 
     rows = sets.select("id", F.explode(F.array(*map(start, range(TREES)))).alias("at")).select("id", "at.*")
-    small = []
+    small, large = [], None
     for depth in range(FIRST_DEPTH, DEPTH + 1):
         rows = stored(rows.join(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node"), "nodes")
         small.append(rows.where(F.col("n") <= NODE).select("node", "id"))
         rows = rows.where(F.col("n") > NODE)
+        large = large or rows.select("id", "tree", "node")
         if rows.isEmpty():
             break
         if depth < DEPTH:
@@ -90,7 +99,50 @@ def _small_nodes(sets: DataFrame) -> DataFrame:
         nodes = rows.groupBy("node").agg(F.max("n").alias("n"), F.array(*pivots).alias("pivots"))
         small.append(nodes.select("node", "pivots", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
                      .select(F.xxhash64("node", "part").alias("node"), F.explode("pivots").alias("id")))
-    return reduce(DataFrame.union, small).distinct()
+    return reduce(DataFrame.union, small).distinct(), large
+
+
+def _parts_of_large_nodes(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node, id, component`` of parts in which the sets of ``rows (id, tree, node, component)`` meet those of other components.
+
+    Sets outside a node's main component meet all others, its members don't
+    meet each other: few outsiders cost no more than the node's size.
+    """
+    def counted(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(
+            F.sum("n").alias("n"), F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("apart"))
+        return stored(rows.join(sizes.where("apart > 0"), "node"), "large-nodes")
+
+    def pairs(rows: DataFrame) -> int:
+        return rows.agg(F.sum("apart")).first()[0] or 0
+
+    def branch(way: int):
+        first = F.col("tree") * DEPTH + FIRST_DEPTH + 2 * (level * WAYS + way)
+        return F.xxhash64("node", F.lit(way), *(F.get("minwise", (first + k) % len(_SEEDS)) for k in range(2)))
+
+    rows, ready, level = counted(rows), [], 0
+    while True:
+        ready.append(rows.where(F.col("apart") <= PART))
+        rows = rows.where(F.col("apart") > PART)
+        before = pairs(rows)
+        if not before:
+            break
+        below = counted(rows.join(sets, "id").select("id", "tree", "component", F.explode(F.array(*map(branch, range(WAYS)))).alias("node")))
+        if pairs(below) >= before:  # Branching saves nothing here.
+            ready.append(rows)
+            break
+        rows, level = below, level + 1
+
+    rows = reduce(DataFrame.union, ready)
+    across, down = F.ceil(F.col("n") / PART), F.ceil(F.col("apart") / PART)
+    column, row = F.pmod(F.xxhash64("id", F.lit("column")), across), F.pmod(F.xxhash64("id", F.lit("row")), down)
+
+    def all_of(n):
+        return F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+
+    met = rows.select("node", "id", "component", column.alias("column"), all_of(down).alias("row"))
+    meeting = rows.where("component <> main").select("node", "id", "component", all_of(across).alias("column"), row.alias("row"))
+    return met.union(meeting.select(*met.columns)).select(F.xxhash64("node", "column", "row").alias("node"), "id", "component").distinct()
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -128,20 +180,21 @@ def _roots(n: int, pairs: np.ndarray) -> np.ndarray:
 
 
 def _alike(least: float):
-    """Members of a node that seem to be connected by similar pairs, as sorted lists."""
+    """Members of a node that seem to be connected by similar pairs of different components, as sorted lists."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
             nodes, ids = rows.column(0).to_numpy(), rows.column(1).to_numpy()
-            values = rows.column(2).combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+            component = rows.column(2).to_numpy()
+            values = rows.column(3).combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
             found = []
             cuts = np.flatnonzero(np.diff(nodes)) + 1
             begins, ends = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(ids)]])
             pairs = begins[ends - begins == 2]
-            near = (values[pairs] == values[pairs + 1]).mean(axis=1) >= least
+            near = ((values[pairs] == values[pairs + 1]).mean(axis=1) >= least) & (component[pairs] != component[pairs + 1])
             found += np.sort(np.stack([ids[pairs[near]], ids[pairs[near] + 1]], axis=1), axis=1).tolist()
             for a, b in zip(begins[ends - begins > 2], ends[ends - begins > 2], strict=True):
-                own = values[a:b]
-                same = np.argwhere(np.triu((own[:, None] == own[None]).mean(axis=2) >= least, 1))
+                own, label = values[a:b], component[a:b]
+                same = np.argwhere(np.triu(((own[:, None] == own[None]).mean(axis=2) >= least) & (label[:, None] != label[None]), 1))
                 root = _roots(b - a, same)
                 for r in np.unique(root[same[:, 0]]) if len(same) else ():
                     found.append(sorted(ids[a:b][root == r].tolist()))
@@ -211,15 +264,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = sketches.join(classes.select("id"), "id", "left_semi").select("id", "minwise")
 
     error = np.sqrt(percent / 100 * (1 - percent / 100) / len(_SEEDS))
-    nodes = _small_nodes(sets).join(sets, "id").select("node", "id", "minwise")
-    groups = (nodes.repartition("node").sortWithinPartitions("node")
-              .mapInArrow(_alike(percent / 100 - MARGIN * error), "ids array<long>").distinct())
-    members = stored(groups.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id")), "members")
-    links = (docs.join(members.hint("shuffle_hash"), "id").select("group", "id", "text")
-             .repartition("group").sortWithinPartitions("group")
-             .mapInArrow(_confirmed(words, percent), "a long, b long"))
-
-    found = components(links).withColumnRenamed("node", "id")
+
+    def links_in(nodes: DataFrame) -> DataFrame | None:
+        groups = (nodes.join(sets, "id").select("node", "id", "component", "minwise").repartition("node").sortWithinPartitions("node")
+                  .mapInArrow(_alike(percent / 100 - MARGIN * error), "ids array<long>").distinct())
+        members = stored(groups.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id")), "members")
+        return None if members.isEmpty() else (
+            docs.join(members.hint("shuffle_hash"), "id").select("group", "id", "text")
+            .repartition("group").sortWithinPartitions("group")
+            .mapInArrow(_confirmed(words, percent), "a long, b long"))
+
+    small, large = _small_nodes(sets)
+    links = links_in(small.withColumn("component", F.col("id")))
+    found = components(links if links else docs.sparkSession.createDataFrame([], "a long, b long")).withColumnRenamed("node", "id")
+    if not large.isEmpty():
+        apart = large.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        more = links_in(_parts_of_large_nodes(apart, sets))
+        if more:
+            found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)).withColumnRenamed("node", "id")
     labels = (classes.join(found, "id", "left")
               .select("digest", F.coalesce("component", "id").alias("component")))
     return (sketches.select("id", "n_shingles", "digest").join(labels, "digest", "left")

@@ -87,6 +87,28 @@ def test_a_large_group_of_near_copies_stays_together(spark):
     assert found.select("component_id").distinct().collect() == [(0,)]
 
 
+def test_links_inside_a_large_templated_family_are_found(spark):
+    draw = random.Random(6)
+    template, texts = sentence(draw, 77).split(), []
+    for i in range(2000):
+        own = [f"w{i}x{k}" for k in range(25)]
+        texts.append(template + own)
+        if i % 5 == 0:
+            texts.append(template + [w + "new" if k in (5, 15, 24) else w for k, w in enumerate(own)])
+    sets = [{tuple(t[i:i + 3]) for i in range(len(t) - 2)} for t in texts]
+    seen = Counter(s for own in sets for s in own)
+    place = {s: i for i, s in enumerate(s for s, n in seen.items() if n > 1)}
+    member = np.zeros((len(sets), len(place)), np.float32)
+    for i, own in enumerate(sets):
+        member[i, [place[s] for s in own if s in place]] = 1
+    common, sizes = member @ member.T, np.array([len(s) for s in sets])
+    linked = 100 * common >= 85 * (sizes[:, None] + sizes[None] - common)
+    np.fill_diagonal(linked, True)
+    assert linked.sum() == len(sets) + 2 * 400
+    found = near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), words=3, percent=85)
+    assert {r.id: r.component_id for r in found.collect()} == dict(enumerate(linked.argmax(axis=1).tolist()))
+
+
 def test_contamination_equals_a_window_by_window_search(spark, docs, rows, nothing):
     passage = " ".join(rows[20][1].split()[7:25])
     items = [(1, passage.upper()), (2, "one, TWO!"), (3, None), (4, "..."), (None, "changed"), (1, passage)]
