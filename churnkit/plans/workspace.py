@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.sources.tables import read_events, read_if_written
+from churnkit.spec import DEFAULT_SPEC
 
 
 RUN_SCHEMA = "name string, path string, created double"
@@ -52,8 +53,11 @@ def dataset_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 
 
 def log_version(spark: SparkSession, tables_dir: str) -> str:
-    """Changes whenever events join or leave the log; what is derived from the log is kept by it."""
-    n, total = read_events(spark, tables_dir).agg(F.count(F.lit(1)), F.sum(F.col("ts").cast("decimal(38,0)"))).first()
+    """Changes whenever events join or leave the log or are corrected; what is derived from the log is kept by it."""
+    used = [F.col(c) for c in (DEFAULT_SPEC.user, DEFAULT_SPEC.session, DEFAULT_SPEC.ts, DEFAULT_SPEC.page, DEFAULT_SPEC.song, DEFAULT_SPEC.gender, "level")]
+    # The hash skips NULLs, so which columns are NULL is hashed too.
+    event = F.xxhash64(*used, *(c.isNull() for c in used))
+    n, total = read_events(spark, tables_dir).agg(F.count(F.lit(1)), F.sum(event.cast("decimal(38,0)"))).first()
     return f"{n}-{total or 0}"
 
 

@@ -127,6 +127,16 @@ def test_refresh_equals_rebuild_on_merged_log_and_is_a_no_op_without_new_lines(s
     assert as_multiset(again.collect()) == as_multiset(refreshed.collect())
 
 
+def test_a_corrected_page_gives_the_log_a_new_version(spark, dataset_copy):
+    before, path = log_version(spark, dataset_copy), os.path.join(dataset_copy, "listen_events.parquet")
+    log = pq.read_table(path)
+    pages = log["page"].to_pylist()
+    pages[0] = "Error" if pages[0] != "Error" else "Home"
+    pq.write_table(log.set_column(log.schema.get_field_index("page"), "page", pa.array(pages, log["page"].type)), path)
+    spark.catalog.refreshByPath(path)
+    assert log_version(spark, dataset_copy) != before
+
+
 def test_late_events_exceed_one_day(spark, data_dir):
     late = feed.late_feed_events(spark, os.path.join(data_dir, "sf0.01"))
     assert late.where(F.col("lateness_ms") <= 86_400_000).count() == 0
