@@ -28,6 +28,8 @@ PAGES = 200
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _SILENT = frozenset("head script style template noscript title svg iframe object textarea select".split())
+#: What can stand in a head; anything else ends one that is still open.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta title script style template noscript noframes".split())
 #: An opening tag ends an open element of these kinds.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = frozenset("ul ol dl table tbody thead div article section main aside nav header footer form body blockquote".split())
@@ -58,6 +60,8 @@ class _Builder(HTMLParser):
         inline = tag in _INLINE
         if tag == "body":
             self.close_down_to(1)
+        elif self.open[-1][0] == "head" and tag not in _IN_HEAD:
+            self.close_down_to(len(self.open) - 1)
         if not inline:
             self.block += 1
             ends = _ENDS.get(tag, set()) | {"p"}
@@ -96,6 +100,8 @@ class _Builder(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.close_down_to(len(self.open) - 1)
         if not self.silent:
             self.tree.pieces.append((self.open[-1][1], self.block, data))
 

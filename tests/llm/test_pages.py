@@ -24,6 +24,13 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert main_texts(["<div>" * 3000 + "x"], default_model()) is not None
 
 
+def test_a_head_ends_where_the_page_begins_without_its_tags():
+    article = "<article><h1>A</h1><p>First text.<p>Second text.</article>"
+    start = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style>"
+    assert main_texts([start + article], default_model()) == ["A\n\nFirst text.\n\nSecond text."]
+    assert [text for *_, text in parse(start + "\nBare text").pieces] == ["\nBare text"]
+
+
 def test_messages_give_exact_marginals():
     model, tree = default_model(), parse("<article><p>a<b>b</b></p><div class=ad>c</div></article>")
     forest = _forest([tree], model.names)
