@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from math import ceil, log2
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnkit.llm.storage import read_table, stored
+from churnkit.llm.storage import numbered, read_table, stored
 
 WEIGHTS = (3, 1, 2)
 #: Words of the mix as a share of all words, and the most a source may be repeated.
@@ -72,10 +72,10 @@ def mix_schedule(targets: DataFrame, block: int = BLOCK) -> DataFrame:
 def _in_line(sized: DataFrame) -> DataFrame:
     """``begin``: where each document starts in its source's shuffled line, without a window over a whole source."""
     bits = ceil(log2(max(2, sized.count() / LINE)))
-    keyed = sized.withColumn("key", F.xxhash64(F.lit("mix"), "id")).withColumn("part", F.shiftrightunsigned("key", 64 - bits))
+    keyed = sized.withColumn("part", F.shiftrightunsigned("key", 64 - bits))
     parts = keyed.groupBy("place", "part").agg(F.sum("size").alias("n"))
     parts = parts.select("place", "part", (F.sum("n").over(Window.partitionBy("place").orderBy("part")) - F.col("n")).alias("before"))
-    inside = F.sum("size").over(Window.partitionBy("place", "part").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, 0))
+    inside = F.sum("size").over(Window.partitionBy("place", "part").orderBy("key", "id", "size", "row").rowsBetween(Window.unboundedPreceding, 0))
     return keyed.withColumn("inside", inside - F.col("size")).join(parts, ["place", "part"]).withColumn("begin", F.col("before") + F.col("inside"))
 
 
@@ -87,31 +87,40 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     source it adds up to the target.  A block's edge may cut a document, so
     ``copies`` counts how often the mix takes its first word: whole documents
     repeated so often give the mix without cuts.  ``slot`` is the first slot
-    that takes it.  Texts without words, NULL ones too, are never taken.  Ids
-    are unique.  The order depends on ids alone, so reruns agree.
+    that takes it.  Texts without words, NULL ones too, are never taken.  Each
+    row counts as a document, also if its id is NULL or repeats.  The order
+    depends on ids, and on texts where they are NULL, so reruns agree.
     """
-    sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.coalesce(
+    return _mixed_rows(docs, F.monotonically_increasing_id(), id_col, text_col, source_col, weights, share, repeats, block).drop("row")
+
+
+def _mixed_rows(docs: DataFrame, row: Column, id_col: str, text_col: str, source_col: str, weights: tuple[float, ...] = WEIGHTS,
+                share: float = SHARE, repeats: float = REPEATS, block: int = BLOCK) -> DataFrame:
+    """``mix_documents`` with ``row``, which tells the rows of ``docs`` apart."""
+    key = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit("mix"), text_col)).otherwise(F.xxhash64(F.lit("mix"), id_col))
+    sized = stored(docs.select(row.alias("row"), key.alias("key"), F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.coalesce(
         F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")), "sizes")
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, repeats), "targets")
     placed = sized.join(targets.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own"))).drop("own")
 
     first, end = F.floor(F.col("begin") / block), F.col("begin") + F.col("size")
-    pieces = (_in_line(placed.select("id", "place", "size")).where("size > 0")
-              .select("id", "place", "begin", end.alias("end"), F.explode(F.sequence(first, F.floor((end - 1) / block))).alias("block")))
+    pieces = (_in_line(placed.select("row", "key", "id", "place", "size")).where("size > 0")
+              .select("row", "place", "begin", end.alias("end"), F.explode(F.sequence(first, F.floor((end - 1) / block))).alias("block")))
     start = F.greatest(F.col("begin") - F.col("block") * block, F.lit(0))
     stop = F.least(F.col("end") - F.col("block") * block, F.lit(block))
     heads = (F.col("begin") >= F.col("block") * block) & (F.col("words") > start)
     taken = (pieces.join(mix_schedule(targets, block), ["place", "block"])
-             .select("id", "slot", F.greatest(F.least(stop, "words") - start, F.lit(0)).alias("n"), heads.alias("head"))
-             .groupBy("id").agg(F.sum("n").alias("taken"), F.sum(F.col("head").cast("long")).alias("copies"), F.min(F.when(F.col("n") > 0, F.col("slot"))).alias("slot")))
-    return placed.join(taken, "id", "left").select(F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+             .select("row", "slot", F.greatest(F.least(stop, "words") - start, F.lit(0)).alias("n"), heads.alias("head"))
+             .groupBy("row").agg(F.sum("n").alias("taken"), F.sum(F.col("head").cast("long")).alias("copies"), F.min(F.when(F.col("n") > 0, F.col("slot"))).alias("slot")))
+    return placed.join(taken, "row", "left").select("row", F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
                                                    F.coalesce("copies", F.lit(0)).alias("copies"), "slot")
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix as whole documents: each row of ``docs`` as often as the mix takes it, with all its columns."""
-    copies = mix_documents(docs, id_col, text_col, source_col).where("copies > 0").select(id_col, F.expr("sequence(1, copies)").alias("_copies"))
-    return docs.join(copies.hint("shuffle_hash"), id_col).withColumn("_copy", F.explode("_copies")).select(*docs.columns)
+    rows = numbered(docs, "numbered")
+    copies = _mixed_rows(rows, F.col("_row"), id_col, text_col, source_col).where("copies > 0").select(F.col("row").alias("_row"), F.expr("sequence(1, copies)").alias("_copies"))
+    return rows.join(copies.hint("shuffle_hash"), "_row").withColumn("_copy", F.explode("_copies")).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import components
-from churnkit.llm.storage import read_table, stored
+from churnkit.llm.storage import numbered, read_table, stored
 from churnkit.llm.words import WHITE_SPACE, chunks, mix, shingle_hashes, texts_of, word_hashes, word_table
 
 TREES = 8
@@ -289,9 +289,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their near-duplicate group, with all their columns."""
-    kept = near_duplicates(docs, id_col, text_col, words, percent).where("id = component_id").select(F.col("id").alias(id_col))
-    return docs.join(kept.hint("shuffle_hash"), id_col, "left_semi")
+    """One row of each near-duplicate group of ``docs``, that with the smallest id, with all its columns.
+
+    Ids may repeat or be NULL; a row without an id is kept only if its group has no other.
+    """
+    rows = numbered(docs, "numbered")
+    found = near_duplicates(rows, "_row", text_col, words, percent).join(rows.select(F.col("_row").alias("id"), F.col(id_col).alias("own")), "id")
+    first = F.min(F.struct(F.col("own").isNull().alias("none"), "own", "id"))
+    kept = found.groupBy("component_id").agg(first.alias("first")).select(F.col("first.id").alias("_row"))
+    return rows.join(kept.hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,6 +152,18 @@ def test_mix_meets_targets_and_takes_no_document_more_than_twice(docs, rows, not
     assert mix(docs).columns == docs.columns and mix_documents(nothing).count() == 0
 
 
+def test_rows_with_null_or_repeated_ids_are_documents_too(spark):
+    draw = random.Random(8)
+    texts = [sentence(draw, 50) for _ in range(4)]
+    rows = [(None, texts[0], "a"), (None, texts[1], "a"), (5, texts[2], "a"), (5, texts[2], "a"), (5, texts[3], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r.text for r in one_of_each_group(docs).collect()) == sorted(texts)
+    found = mix_documents(docs, block=64).collect()
+    assert len(found) == 5 and all(r.taken <= 2 * r["size"] for r in found) and sum(r.taken for r in found) == 375
+    mixed = Counter(r.text for r in mix(docs).collect())
+    assert set(mixed) == set(texts) and sum(mixed.values()) <= 10
+
+
 def test_secrets_are_found_once_per_content(spark, nothing):
     key = "AKIA" + "Q7" * 8
     texts = [f"é password = 'hunter2hunter2' {key}", f"é password = 'hunter2hunter2' {key}", None, "", "token: short", "ab" * 20 + " api_key:" + "z" * 9 + "\n" + "0" * 31]
