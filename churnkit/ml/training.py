@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.ml.evaluation import classification_metrics
@@ -78,14 +78,18 @@ def fit(train: DataFrame, classifier, scale: bool = True) -> PipelineModel:
     return build_pipeline(classifier, scale=scale).fit(train)
 
 
-def score(model: PipelineModel, users: DataFrame) -> DataFrame:
-    """``userId, label, probability, prediction`` with probability of churn in [0, 1].
+def churn_probability() -> Column:
+    """Probability of churn in [0, 1] of rows that a model has transformed.
 
-    prediction is 1.0 exactly when probability exceeds 0.5.  A model fitted on
-    users who all stayed knows one class only and gives probability 0.
+    A model fitted on users who all stayed knows one class only and gives 0.
     """
+    return F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+
+
+def score(model: PipelineModel, users: DataFrame) -> DataFrame:
+    """``userId, label, probability, prediction``; prediction is 1.0 exactly when the probability exceeds 0.5."""
     scored = model.transform(users)
-    prob = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    prob = churn_probability()
     return scored.select("userId", F.col("label").cast("int"), prob.alias("probability"),
                          F.when(prob > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from churnkit.functions import (flag, id_bucket, is_clean_user, on_page, page_is, utc_day_number, utc_hour,
                                 utc_week_number, week_start)
+from churnkit.operators.cleaning import select_events
 from churnkit.operators.features import user_labels
 from churnkit.spec import DEFAULT_SPEC, FEATURE_COLUMNS, LogSpec
 
@@ -39,7 +40,7 @@ def listening_periods(events: DataFrame, spec: LogSpec = DEFAULT_SPEC,
     per key.
     """
     u = F.col(spec.user)
-    rows = (events.where(F.col(spec.page).isin(spec.play_event, spec.cancel_event))
+    rows = (select_events(events, [spec.play_event, spec.cancel_event], spec)
             .select(
                 u.alias("userId"), F.col(spec.page).alias("page"), F.col(spec.ts).alias("ts"),
                 F.coalesce(u, F.lit("")).alias("_uk"), u.isNull().alias("_nu"),

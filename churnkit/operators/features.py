@@ -168,9 +168,10 @@ def attach_gender_index(users: DataFrame, index: DataFrame) -> DataFrame:
     return joined.drop("_g")
 
 
-# Largest number of distinct gender values mapped inline as literal maps; a
-# larger domain falls back to a join with the index table.
-MAX_CATEGORIES = 10_000
+# Largest number of distinct gender values mapped inline as literal maps, which
+# are searched entry by entry for every event; a larger domain is joined with
+# the index table.
+MAX_CATEGORIES = 32
 
 
 class _CategoryMaps:

@@ -78,14 +78,14 @@ def infer_feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def appended_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feed event appended to the log so far."""
+    """Every feed event appended so far; the stored log may have taken some of them in since."""
     return read_runs(spark, all_runs(spark, tables_dir, "feed_appended"), LOG_SCHEMA)
 
 
 def merged_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The event log: the stored events plus the appended feed events."""
+    """The event log: the stored events plus the appended feed events that it doesn't hold itself by now."""
     base = read_events(spark, tables_dir).select(*LOG_COLUMNS)
-    return base.unionByName(appended_events(spark, tables_dir))
+    return base.unionByName(new_distinct_events(appended_events(spark, tables_dir), base))
 
 
 def merge_feed_once(spark: SparkSession, tables_dir: str, record_ledger: bool = True) -> int:
@@ -166,7 +166,7 @@ def upsert_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     pending = [p for p in appended if p not in covered]
     if not pending:
         return state.select(*USER_TABLE_COLUMNS)
-    new_events = read_runs(spark, appended, LOG_SCHEMA).where(is_clean_user("userId"))
+    new_events = new_distinct_events(read_runs(spark, appended, LOG_SCHEMA), read_events(spark, tables_dir)).where(is_clean_user("userId"))
     touched = (read_runs(spark, pending, LOG_SCHEMA).where(is_clean_user("userId"))
                .select("userId").distinct())
     counts = spark.read.parquet(f"{base_run}/gender_counts").unionByName(

@@ -17,11 +17,12 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.ml import evaluation, preparation, training
+from churnkit.ml import evaluation, explanation, preparation, training
 from churnkit.operators import features
 from churnkit.plans.users import forecast_features, user_labels, user_spine
 from churnkit.plans.workspace import latest_run, log_version, new_run, register_run, write_table
 from churnkit.sources import read_events
+from churnkit.spec import FEATURE_COLUMNS
 
 
 # Users per partition of the model input; a user row is a few numbers.
@@ -178,12 +179,12 @@ def train_churn_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         train = data.where(F.col("split") == "train")
         test = data.where(F.col("split") == "test")
         n_train, n_test = train.count(), test.count()
-        rows, models = [], {}
+        rows, models, version = [], {}, log_version(spark, tables_dir)
         for name, make in training.MODELS.items():
             cv = training.mean_f1(training.cross_validate(train, make))
             model = training.fit(train, make())
             scored = training.score(model, test)
-            run = f"{name}-{log_version(spark, tables_dir)}"
+            run = f"{name}-{version}"
             _save_model(spark, tables_dir, run, model)
             write_table(spark, tables_dir, f"predictions_{run}", scored)
             test_f1 = evaluation.classification_metrics(scored).collect()[0]["weighted_f1"]
@@ -203,16 +204,33 @@ def train_churn_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(spark, tables_dir, "model_comparison", table)
 
 
-def score_user_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every user with the saved selected churn model; written as the scores table."""
+def _selected_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The saved selected churn model, trained now if there is none yet."""
     model = load_model(spark, tables_dir, "selected")
     if model is None:
         train_churn_models(spark, tables_dir)
         model = load_model(spark, tables_dir, "selected")
+    return model
+
+
+def score_user_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every user with the saved selected churn model; written as the scores table."""
+    model = _selected_model(spark, tables_dir)
     users = features.user_features(read_events(spark, tables_dir), fill=True)
     return write_table(spark, tables_dir, "churn_scores", training.score(model, users))
 
 
+def explain_user_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each feature raises or lowers every user's churn probability; written as the explanations table.
+
+    A feature's usual value is its mean over the training users.
+    """
+    model = _selected_model(spark, tables_dir)
+    users = write_table(spark, tables_dir, "explained_users", preparation.split_users(features.user_features(read_events(spark, tables_dir), fill=True)))
+    means = users.where("split = 'train'").agg(*(F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in FEATURE_COLUMNS)).first().asDict()
+    return write_table(spark, tables_dir, "score_explanations", explanation.explain_scores(model, users, means))
+
+
 def _grid_search(spark: SparkSession, tables_dir: str, name: str, classifier, param, values) -> list[tuple]:
     """Cross-validate one parameter's candidates, refit the best, score it on test users."""
     grid = ParamGridBuilder().addGrid(param, list(values)).build()

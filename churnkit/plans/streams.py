@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from churnkit.functions import is_clean_user
 from churnkit.plans.models import train_churn_models
-from churnkit.plans.workspace import dataset_dir, latest_run, log_version
+from churnkit.plans.workspace import dataset_dir, latest_run, log_version, write_table
 from churnkit.sources import read_events
 from churnkit.sources.tables import feed_path
 from churnkit.spec import LOG_COLUMNS
 from churnkit.streaming import feed_stream
+from churnkit.streaming.silence import SilenceWatch
 from churnkit.streaming.sinks import ChangelogSink, latest_by_key, read_changelog
 from churnkit.streaming.user_state import UserFeatureState
 
@@ -115,6 +116,17 @@ def stream_user_activity(spark: SparkSession, tables_dir: str,
     return latest_by_key(changes, ["userId"], ["n_events", "n_plays", "first_ts", "last_ts"])
 
 
+def stream_silent_users(spark: SparkSession, tables_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Users of the feed silent for more than two days, each alerted once; the table is written anew after every run."""
+    folder = _folder(spark, tables_dir, "silent_users")
+    watch = SilenceWatch(folder)
+    q = (_lines(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(watch)
+         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    _run(q)
+    return write_table(spark, tables_dir, "silent_users", watch.silent_users(spark))
+
+
 def _run_user_state(spark: SparkSession, tables_dir: str, folder: str, model: PipelineModel | None = None,
                     max_files_per_trigger: int | None = None) -> UserFeatureState:
     """Bring the user state in ``folder`` up to date; a new folder starts from the log and reads the whole feed."""

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators import behaviour, cleaning, features
+from churnkit.operators.scores import usable_scores
 from churnkit.plans.workspace import write_table
-from churnkit.sources import read_events
+from churnkit.sources import read_events, read_feed_lines, read_table
 from churnkit.spec import DEFAULT_SPEC
+from churnkit.streaming.feed_stream import distinct_events, user_activity, valid_stream
 
 # Start of the forecast window: 2026-11-16 00:00:00 UTC in epoch milliseconds.
 FORECAST_CUTOFF_MS = 1_794_787_200_000
@@ -215,6 +217,24 @@ def sample_log_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(spark, tables_dir, "sample_log", sample)
 
 
+def attach_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean user with the churn label, the newest usable churn score and the activity in the feed.
+
+    What a table doesn't know about a user is NULL.
+    """
+    clean = _clean(spark, tables_dir)
+    newest = usable_scores(read_table(spark, tables_dir, "churn_scores")).groupBy("userId").agg(F.max(F.struct("run_at", "probability")).alias("s"))
+    activity = user_activity(distinct_events(valid_stream(read_feed_lines(spark, tables_dir))))
+    return features.attach_features(
+        features.user_spine(clean), features.user_labels(clean), newest.select("userId", "s.*"),
+        activity.select("userId", F.col("n_events").alias("n_feed_events"), F.col("last_ts").alias("last_feed_ts")))
+
+
+def select_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Song plays and cancellations of the raw log, from which subscription periods are made."""
+    return cleaning.select_events(read_events(spark, tables_dir), [DEFAULT_SPEC.play_event, DEFAULT_SPEC.cancel_event])
+
+
 def listening_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays and cancellations of the raw log numbered by cancellations still ahead."""
     return behaviour.listening_periods(read_events(spark, tables_dir))

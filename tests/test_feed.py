@@ -87,7 +87,7 @@ def test_made_up_lines(spark):
 def dataset_copy(data_dir):
     folder = tempfile.mkdtemp(prefix="churnkit-feed-")
     for t in ("listen_events", "listen_lines", "user_accounts"):
-        shutil.copy(os.path.join(data_dir, "sf0.01", f"{t}.parquet"), folder)
+        shutil.copyfile(os.path.join(data_dir, "sf0.01", f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
     return folder
 
 

@@ -12,7 +12,7 @@ import pytest
 
 from tests.compare import assert_same, duckdb_rows, reference_names, reference_sql, spark_rows
 
-PLAN_MODULES = ("profiling", "users", "accounts", "models", "feed", "streams", "scores")
+PLAN_MODULES = ("profiling", "users", "accounts", "models", "feed", "streams", "scores", "journeys")
 ORDERED = {"plays_by_hour"}
 
 
