@@ -8,11 +8,13 @@ threshold meets in one of them (``1 - (1 - s**2)**trees`` for similarity ``s``
 after two branchings: 0.9999 for 0.85 and 8 trees).  Every reported link is
 confirmed on the full shingle sets.
 
-Each further branching could part a pair, so a large node is searched twice.
-The first walk joins most of what is connected.  The second starts again from
-the nodes after two branchings and compares only sets that are still apart.  It
-branches each set several ways at once, so that a pair's meetings don't get
-fewer with depth, and compares all that remains without any cut.
+A large node is searched twice.  First its sets meet a few others and some
+shared pivots, which joins the copies of one text at the cost of the node's
+size.  Then only sets that are still apart branch again, each several ways at
+once, so that a pair's meetings don't get fewer with depth, and all that remains
+is compared without any cut.  Texts that are all nearly as similar as the
+threshold, yet not linked, can't be told apart by branching: comparing them
+takes time in proportion to their pairs.
 """
 
 from __future__ import annotations
@@ -31,21 +33,21 @@ from churnkit.llm.storage import numbered, read_table, stored
 from churnkit.llm.words import WHITE_SPACE, chunks, mix, shingle_hashes, texts_of, word_hashes, word_table
 
 TREES = 8
-FIRST_DEPTH = 2
-DEPTH = 8
+#: Minwise values of a set, and those that a tree branches on at first.
+VALUES, DEPTH = 64, 2
 #: Largest node that is compared exhaustively.
 NODE = 64
-#: Sets of a part in the second search, and the ways in which it branches each set, on two minwise values each.
-PART, WAYS = 256, 3
+#: Sets of a part in the second search, and the ways in which it branches each set, on so many minwise values each.
+PART, WAYS, STEP = 256, 3, 3
 #: Standard errors by which an estimate may fall short of the threshold and still be confirmed.
 MARGIN = 3.5
 
-_SEEDS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+_SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _PIVOTS = (0, -1, 0x5555555555555555, 0x3333333333333333)
 
 
 def _minwise(shingles: np.ndarray) -> np.ndarray:
-    """One 32-bit minwise value per tree level."""
+    """The set's 32-bit minwise values."""
     least = np.full(len(_SEEDS), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), 4096):
         least = np.minimum(least, (shingles[None, at:at + 4096] * _SEEDS[:, None]).min(axis=1))
@@ -74,32 +76,27 @@ def _sketches(size: int):
     return sketch
 
 
-def _small_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``node, id`` of all tree nodes with 2 to about NODE sets, found level by level, and ``id, tree, node`` of the larger ones of the first level."""
+def _first_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, id`` of the sets to compare first, and ``id, tree, node`` of the sets in large nodes.
+
+    Small nodes are compared as they are.  Large ones are dealt into parts of
+    bounded size, each with the node's pivots, which hold its copies together.
+    """
     def start(t: int):
-        own = [F.col("minwise")[t * DEPTH + d] for d in range(DEPTH)]
-        return F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), *own[:FIRST_DEPTH]).alias("node"), F.array(*own[FIRST_DEPTH:]).alias("more"))
+        own = [F.col("minwise")[t * VALUES // TREES + d] for d in range(DEPTH)]
+        return F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), *own).alias("node"))
 
     rows = sets.select("id", F.explode(F.array(*map(start, range(TREES)))).alias("at")).select("id", "at.*")
-    small, large = [], None
-    for depth in range(FIRST_DEPTH, DEPTH + 1):
-        rows = stored(rows.join(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node"), "nodes")
-        small.append(rows.where(F.col("n") <= NODE).select("node", "id"))
-        rows = rows.where(F.col("n") > NODE)
-        large = large or rows.select("id", "tree", "node")
-        if rows.isEmpty():
-            break
-        if depth < DEPTH:
-            rows = rows.select("id", "tree", F.xxhash64("node", F.col("more")[depth - FIRST_DEPTH]).alias("node"), "more")
-    else:
-        # Sets that agree on every value: parts of bounded size, each with the node's pivots, which hold the parts together.
-        parts = F.ceil(F.col("n") / NODE)
-        small.append(rows.select(F.xxhash64("node", F.pmod(F.xxhash64("id", "tree"), parts)).alias("node"), "id"))
-        pivots = [F.min(F.col("id").bitwiseXOR(F.lit(p))).bitwiseXOR(F.lit(p)) for p in _PIVOTS]
-        nodes = rows.groupBy("node").agg(F.max("n").alias("n"), F.array(*pivots).alias("pivots"))
-        small.append(nodes.select("node", "pivots", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
-                     .select(F.xxhash64("node", "part").alias("node"), F.explode("pivots").alias("id")))
-    return reduce(DataFrame.union, small).distinct(), large
+    rows = stored(rows.join(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node"), "nodes")
+    large = rows.where(F.col("n") > NODE)
+    parts = F.ceil(F.col("n") / NODE)
+    pivots = [F.min(F.col("id").bitwiseXOR(F.lit(p))).bitwiseXOR(F.lit(p)) for p in _PIVOTS]
+    nodes = large.groupBy("node").agg(F.max("n").alias("n"), F.array(*pivots).alias("pivots"))
+    return (rows.where(F.col("n") <= NODE).select("node", "id")
+            .union(large.select(F.xxhash64("node", F.pmod(F.xxhash64("id", "tree"), parts)).alias("node"), "id"))
+            .union(nodes.select("pivots", "node", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+                   .select(F.xxhash64("node", "part").alias("node"), F.explode("pivots").alias("id")))
+            .distinct(), large.select("id", "tree", "node"))
 
 
 def _parts_of_large_nodes(rows: DataFrame, sets: DataFrame) -> DataFrame:
@@ -117,8 +114,8 @@ def _parts_of_large_nodes(rows: DataFrame, sets: DataFrame) -> DataFrame:
         return rows.agg(F.sum("apart")).first()[0] or 0
 
     def branch(way: int):
-        first = F.col("tree") * DEPTH + FIRST_DEPTH + 2 * (level * WAYS + way)
-        return F.xxhash64("node", F.lit(way), *(F.get("minwise", (first + k) % len(_SEEDS)) for k in range(2)))
+        first = F.col("tree") * (VALUES // TREES) + DEPTH + STEP * (level * WAYS + way)
+        return F.xxhash64("node", F.lit(way), *(F.get("minwise", (first + k) % VALUES) for k in range(STEP)))
 
     rows, ready, level = counted(rows), [], 0
     while True:
@@ -274,7 +271,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .repartition("group").sortWithinPartitions("group")
             .mapInArrow(_confirmed(words, percent), "a long, b long"))
 
-    small, large = _small_nodes(sets)
+    small, large = _first_nodes(sets)
     links = links_in(small.withColumn("component", F.col("id")))
     found = components(links if links else docs.sparkSession.createDataFrame([], "a long, b long")).withColumnRenamed("node", "id")
     if not large.isEmpty():
