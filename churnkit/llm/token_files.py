@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from churnkit.llm.entropy_coding import BLOCK, Block, Table, decode_block, encode_block, frequency_table, slots
 from churnkit.llm.storage import new_folder, read_table
@@ -40,8 +41,40 @@ _DDL = ("shard int, segment int, n_tokens long, ids array<long>, lengths array<l
         "blocks array<struct<n: long, lanes: int, words: binary, states: binary, offsets: binary, crc32: long>>")
 
 
+_KIND = np.zeros(256, np.uint8)
+_KIND[[*b"abcdefghijklmnopqrstuvwxyz0123456789"]] = 1
+_KIND[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = 2
+
+
+def _signs_apart(folded: bytes) -> bytes:
+    """A space before each ASCII sign that follows a letter or digit, where the tokenizer splits anyway: "end." and "end" then share a word."""
+    raw = np.frombuffer(folded, np.uint8)
+    kind = _KIND[raw]
+    return np.insert(raw, np.flatnonzero((kind[:-1] == 1) & (kind[1:] == 2)) + 1, 0x20).tobytes()
+
+
+def _is_plain(word: str) -> bool:
+    """Only lower-case Latin letters: nothing for the tokenizer to fold, compose or split."""
+    return word.isalpha() and word == word.lower() and (word.isascii() or max(word) < "\u0250")
+
+
+class _Numbers(dict):
+    """Words numbered from 1 in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self) + 1
+        return number
+
+
+def _gather(tokens: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """The tokens of the words ``which``, of ``sizes`` tokens each, one after another."""
+    own = sizes[which]
+    shift = (np.cumsum(sizes) - sizes)[which] - np.cumsum(own) + own
+    return tokens[np.repeat(shift, own) + np.arange(own.sum())]
+
+
 class WordTokens:
-    """Token ids of texts for a lower-casing tokenizer that drops white space, so that a word has the same tokens everywhere.
+    """Token ids of texts for a lower-casing tokenizer that drops white space and parts letters from signs, so that a word has the same tokens everywhere.
 
     A word is encoded when it is first seen.  Position 0 stands for the end of
     a document.
@@ -49,10 +82,12 @@ class WordTokens:
 
     def __init__(self, definition: str, end: int):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.bytes[i] = len(token.removesuffix("</w>"))
-        self.known: dict[bytes, int] = {}
+        self.known = _Numbers()
         self.tokens, self.sizes, self.uses = np.array([end], np.uint32), np.ones(1, np.int64), np.zeros(1, np.int64)
 
     def forget(self) -> None:
@@ -60,53 +95,56 @@ class WordTokens:
         kept = np.flatnonzero(self.uses[1:] > 1) + 1
         kept = kept[:REMEMBERED // 2]
         words = list(self.known)
-        self.known = {words[k - 1]: i for i, k in enumerate(kept.tolist(), 1)}
+        self.known = _Numbers((words[k - 1], i) for i, k in enumerate(kept.tolist(), 1))
         kept = np.append(0, kept)
-        self.tokens, self.sizes, self.uses = self.gather(kept), self.sizes[kept], np.zeros(len(kept), np.int64)
-
-    def gather(self, which: np.ndarray) -> np.ndarray:
-        sizes = self.sizes[which]
-        shift = (np.cumsum(self.sizes) - self.sizes)[which] - np.cumsum(sizes) + sizes
-        return self.tokens[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+        self.tokens, self.sizes, self.uses = _gather(self.tokens, self.sizes, kept), self.sizes[kept], np.zeros(len(kept), np.int64)
 
     def learn(self, words: list[bytes]) -> None:
         """Encode new words, many in one text: the tokens' lengths in bytes tell where each word ends."""
-        tokens, sizes = [self.tokens], [self.sizes]
-        for at in range(0, len(words), 200):
-            some = [w.decode() for w in words[at:at + 200]]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.int64)
-            ends, after = np.cumsum([len(w) for w in words[at:at + 200]]), np.cumsum(self.bytes[ids])
-            last = np.searchsorted(after, ends)
-            # Lower-casing or composing characters can change a word's length, and a word of one no-break space has no token: then each word is encoded by itself.
-            if all(w.isascii() or is_normalized("NFC", w) and len(w.lower().encode()) == len(w.encode()) for w in some) and len(ids) and after[-1] == ends[-1] and (after[last] == ends).all():
-                tokens.append(ids.astype(np.uint32))
-                sizes.append(np.diff(last, prepend=-1))
-            else:
-                for w in some:
-                    tokens.append(np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32))
-                    sizes.append(np.array([len(tokens[-1])]))
-        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
-        self.tokens, self.sizes = np.concatenate(tokens), np.concatenate(sizes)
+        tokens, sizes = [], []
+        texts = [w.decode() for w in words]
+        plain = [_is_plain(w) for w in texts]
+        order = [i for i, p in enumerate(plain) if p] + [i for i, p in enumerate(plain) if not p]
+        words, texts, n_plain = [words[i] for i in order], [texts[i] for i in order], sum(plain)
+        for first, last, tokenizer in ((0, n_plain, self.plain), (n_plain, len(words), self.tokenizer)):
+            for at in range(first, last, 200):
+                some = texts[at:min(at + 200, last)]
+                ids = np.array(tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.int64)
+                ends, after = np.cumsum([len(w) for w in words[at:at + len(some)]]), np.cumsum(self.bytes[ids])
+                ends_at = np.searchsorted(after, ends)
+                # Lower-casing or composing characters can change a word's length, and a word of one no-break space has no token: then each word is encoded by itself.
+                if (tokenizer is self.plain or all(w.isascii() or is_normalized("NFC", w) and len(w.lower().encode()) == len(w.encode()) for w in some)) and len(ids) and after[-1] == ends[-1] and (after[ends_at] == ends).all():
+                    tokens.append(ids.astype(np.uint32))
+                    sizes.append(np.diff(ends_at, prepend=-1))
+                else:
+                    for w in some:
+                        tokens.append(np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32))
+                        sizes.append(np.array([len(tokens[-1])]))
+        size, place = np.concatenate(sizes), np.argsort(order)
+        self.tokens, self.sizes = np.append(self.tokens, _gather(np.concatenate(tokens), size, place)), np.append(self.sizes, size[place])
         self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All tokens, an end token after each text, and the number of tokens of each text."""
         words: list[bytes] = []
         ends = []
-        for text in texts:
-            # Folding merges words, but would turn other text into special tokens such as <|endoftext|>.
-            words += (text if b"<|" in text else text.lower()).split()
+        # Folding merges words, but would turn other text into special tokens such as <|endoftext|>, and letters before
+        # combining marks (bytes from CC on) into other characters.  UTF-8 never has the byte FF.
+        as_is = [b"<|" in text or b"\xcc" in text for text in texts]
+        folded = _signs_apart(b"\xff".join(b"" if kept else text.lower() for text, kept in zip(texts, as_is, strict=True))).split(b"\xff")
+        for text, own, kept in zip(texts, folded, as_is, strict=True):
+            words += (text if kept else own).split()
             ends.append(len(words))
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.forget()
-            new = [w for w in set(words) if w not in self.known]
-        if new:
-            self.learn(new)
+        before = len(self.known)
         which = np.insert(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)), ends, 0)
+        if len(self.known) > before:
+            self.learn(list(islice(self.known, before, None)))
         self.uses += np.bincount(which, minlength=len(self.uses))
         after = np.cumsum(self.sizes[which])
-        return self.gather(which), np.diff(after[np.array(ends) + np.arange(len(ends))], prepend=0)
+        found = _gather(self.tokens, self.sizes, which), np.diff(after[np.array(ends) + np.arange(len(ends))], prepend=0)
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -127,8 +165,8 @@ def _segment(shard: int, number: int, ids: list[int], lengths: list[int], tokens
 def write_tokens(docs: DataFrame, path: str, definition: str, end: int = END, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text and write token files to ``path``, in ascending order of the integer id.
 
-    ``definition`` is the JSON text of a tokenizer that lower-cases and drops
-    white space.
+    ``definition`` is the JSON text of a byte-level tokenizer that lower-cases,
+    drops white space and parts letters and digits from signs.
     Each document ends with token ``end``; NULL and empty texts have only that
     one.  NULL ids come first, and rows may repeat.  No rows give no segments.
     """
