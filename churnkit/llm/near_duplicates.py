@@ -99,8 +99,8 @@ def _first_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
             .distinct(), large.select("id", "tree", "node"))
 
 
-def _parts_of_large_nodes(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """``node, id, component`` of parts in which the sets of ``rows (id, tree, node, component)`` meet those of other components.
+def _parts_of_large_nodes(rows: DataFrame) -> DataFrame:
+    """``node, id, component, minwise`` of parts in which the sets of ``rows (id, tree, node, component, minwise)`` meet those of other components.
 
     Sets outside a node's main component meet all others, its members don't
     meet each other: few outsiders cost no more than the node's size.
@@ -124,22 +124,22 @@ def _parts_of_large_nodes(rows: DataFrame, sets: DataFrame) -> DataFrame:
         before = pairs(rows)
         if not before:
             break
-        below = counted(rows.join(sets, "id").select("id", "tree", "component", F.explode(F.array(*map(branch, range(WAYS)))).alias("node")))
+        below = counted(rows.select("id", "tree", "component", "minwise", F.explode(F.array(*map(branch, range(WAYS)))).alias("node")))
         if pairs(below) >= before:  # Branching saves nothing here.
             ready.append(rows)
             break
         rows, level = below, level + 1
 
-    rows = reduce(DataFrame.union, ready)
+    rows = reduce(DataFrame.unionByName, ready)
     across, down = F.ceil(F.col("n") / PART), F.ceil(F.col("apart") / PART)
     column, row = F.pmod(F.xxhash64("id", F.lit("column")), across), F.pmod(F.xxhash64("id", F.lit("row")), down)
 
     def all_of(n):
         return F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
 
-    met = rows.select("node", "id", "component", column.alias("column"), all_of(down).alias("row"))
-    meeting = rows.where("component <> main").select("node", "id", "component", all_of(across).alias("column"), row.alias("row"))
-    return met.union(meeting.select(*met.columns)).select(F.xxhash64("node", "column", "row").alias("node"), "id", "component").distinct()
+    met = rows.select("node", "id", "component", "minwise", column.alias("column"), all_of(down).alias("row"))
+    meeting = rows.where("component <> main").select("node", "id", "component", "minwise", all_of(across).alias("column"), row.alias("row"))
+    return met.union(meeting.select(*met.columns)).select(F.xxhash64("node", "column", "row").alias("node"), "id", "component", "minwise").dropDuplicates(["node", "id"])
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -263,7 +263,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     error = np.sqrt(percent / 100 * (1 - percent / 100) / len(_SEEDS))
 
     def links_in(nodes: DataFrame) -> DataFrame | None:
-        groups = (nodes.join(sets, "id").select("node", "id", "component", "minwise").repartition("node").sortWithinPartitions("node")
+        groups = (nodes.select("node", "id", "component", "minwise").repartition("node").sortWithinPartitions("node")
                   .mapInArrow(_alike(percent / 100 - MARGIN * error), "ids array<long>").distinct())
         members = stored(groups.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id")), "members")
         return None if members.isEmpty() else (
@@ -272,11 +272,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .mapInArrow(_confirmed(words, percent), "a long, b long"))
 
     small, large = _first_nodes(sets)
-    links = links_in(small.withColumn("component", F.col("id")))
+    links = links_in(small.join(sets, "id").withColumn("component", F.col("id")))
     found = components(links if links else docs.sparkSession.createDataFrame([], "a long, b long")).withColumnRenamed("node", "id")
     if not large.isEmpty():
-        apart = large.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        more = links_in(_parts_of_large_nodes(apart, sets))
+        # From here on the few sets concerned carry their minwise values with them.
+        apart = large.join(sets.join(found, "id", "left"), "id").withColumn("component", F.coalesce("component", "id"))
+        more = links_in(_parts_of_large_nodes(apart))
         if more:
             found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)).withColumnRenamed("node", "id")
     labels = (classes.join(found, "id", "left")
