@@ -1,7 +1,9 @@
 """Benchmark decontamination: documents that contain runs of words from test questions or answers.
 
 All runs of a benchmark form one Aho-Corasick automaton over folded words, so a
-text is scanned once, however many items there are.  Words that match are
+text is scanned once, however many items there are.  The automaton steps from
+word to word, by the words' numbers in the benchmark, which takes a fraction of
+the memory that steps from character to character would.  Words that match are
 mapped back to character offsets in the original text.
 """
 
@@ -10,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -17,56 +20,64 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.storage import read_table, stored
+from churnkit.llm.storage import numbered, read_table, stored
 from churnkit.llm.words import PUNCTUATION, texts_of, word_table
 
 WINDOW = 10
-#: Characters of benchmark text in one automaton; a larger benchmark takes several scans.
-AUTOMATON = 4_000_000
+#: Characters of benchmark text in one automaton, which then takes up to about 200 MB; a larger benchmark takes several scans.
+AUTOMATON = 3_000_000
 
 _FOLD = word_table(PUNCTUATION)
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
-def _folded(words: Iterable[bytes]) -> str:
-    """Bytes as Latin-1 characters, with a space around each word."""
-    return f" {b' '.join(words).decode('latin-1')} "
+Runs = tuple[tuple[tuple[bytes, ...], tuple[str, ...]], ...]
 
 
-def _runs(items: list[tuple[str | None, str | None]], window: int) -> tuple[tuple[str, int, tuple[str, ...]], ...]:
-    """Every run of ``window`` words with its length and the ids of its items; a shorter item is one run."""
+def _runs(items: list[tuple[str | None, str | None]], window: int) -> Runs:
+    """Every run of ``window`` words with the ids of its items; a shorter item is one run."""
     found: dict[tuple[bytes, ...], set[str]] = {}
     for item, text in items:
         words = (text or "").encode().translate(_FOLD).split(b" ")
         words = [w for w in words if w]
         for i in range(max(1, len(words) - window + 1) if words else 0):
             found.setdefault(tuple(words[i:i + window]), set()).update([item] if item is not None else [])
-    return tuple((_folded(run), len(run), tuple(sorted(ids))) for run, ids in sorted(found.items()))
+    return tuple((run, tuple(sorted(ids))) for run, ids in sorted(found.items()))
+
+
+class _Finder:
+    """Occurrences of runs in a sequence of words."""
+
+    def __init__(self, runs: Runs):
+        self.numbers: dict[bytes, int] = {}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for run, ids in runs:
+            self.automaton.add_word(tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in run), (len(run), ids))
+        if runs:
+            self.automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> Iterator[tuple[int, tuple[int, tuple[str, ...]]]]:
+        """The last word's place, the length and the items of each occurrence."""
+        return self.automaton.iter(tuple(map(self.numbers.get, words, repeat(0)))) if self.numbers and words else iter(())
 
 
 @lru_cache(maxsize=1)
-def _automaton(runs: tuple[tuple[str, int, tuple[str, ...]], ...]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for text, n, ids in runs:
-        automaton.add_word(text, (n, ids))
-    automaton.make_automaton()
-    return automaton
+def _finder(runs: Runs) -> _Finder:
+    return _Finder(runs)
 
 
-def _scan(runs: tuple[tuple[str, int, tuple[str, ...]], ...]):
+def _scan(runs: Runs):
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(runs) if runs else None
+        finder = _finder(runs)
         for batch in batches:
             counts, hits, spans, items = [], [], [], []
             for text in texts_of(batch.column(1)):
                 words = text.translate(_FOLD).split()
                 counts.append(len(words))
-                matches = list(automaton.iter(_folded(words))) if automaton else []
+                matches = list(finder.find(words))
                 hit = np.zeros(len(words) + 1, np.int64)
                 if matches:
-                    # The space after word k, counted from the leading one.
-                    after = np.cumsum([len(w) + 1 for w in words])
-                    last = np.searchsorted(after, [end for end, _ in matches]) + 1
+                    last = np.array([end + 1 for end, _ in matches])
                     np.add.at(hit, last - [n for _, (n, _) in matches], 1)
                     np.add.at(hit, last, -1)
                 which = np.flatnonzero(np.cumsum(hit[:-1]) > 0)
@@ -87,7 +98,13 @@ def _places(text: bytes, which: np.ndarray) -> list[dict[str, int]]:
             for a, b in zip(which[np.append(0, cuts + 1)].tolist(), which[np.append(cuts, len(which) - 1)].tolist(), strict=True)]
 
 
-def _parts(items: DataFrame, item_col: str, text_col: str, window: int) -> Iterator[tuple[tuple[str, int, tuple[str, ...]], ...]]:
+def _place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spans = [_places(text, np.unique(hits)) for text, hits in zip(texts_of(batch.column(1)), batch.column(2).to_pylist(), strict=True)]
+        yield pa.record_batch([batch.column(0), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["_row", "spans"])
+
+
+def _parts(items: DataFrame, item_col: str, text_col: str, window: int) -> Iterator[Runs]:
     """The runs of the benchmark, in parts of about AUTOMATON characters of text."""
     items = items.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).cast("string").alias("text"))
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
@@ -105,17 +122,24 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     of ``window`` consecutive words of an item; an item with fewer is one run.
     ``spans`` gives the hit passages' character offsets.  NULL and empty texts
     have no words; an item without words is never found, and one without an id
-    marks words but is not named.  Document ids are unique if the benchmark
-    exceeds AUTOMATON characters: then parts of it are scanned in turn.
+    marks words but is not named.  Document ids may repeat or be NULL.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = f"id {docs.schema['id'].dataType.simpleString()}, n_words long, hits array<long>, spans array<struct<start: long, end: long>>, items array<string>"
-    found = [docs.mapInArrow(_scan(runs), schema) for runs in _parts(items, item_col, item_text_col, window)]
-    if len(found) > 1:
-        tables = [stored(f, "contamination") for f in found]
-        found = [reduce(DataFrame.union, tables).groupBy("id").agg(F.max("n_words").alias("n_words"), *(
-            F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "spans", "items")))]
-    return found[0].select(F.col("id").alias(id_col), "n_words", F.size("hits").cast("long").alias("n_hit"),
+    parts = list(_parts(items, item_col, item_text_col, window))
+    if len(parts) == 1:
+        found = docs.mapInArrow(_scan(parts[0]), schema)
+    else:
+        # A row's own number brings together what the parts of the benchmark find in it.
+        rows = numbered(docs, "contamination")
+        schema = schema.replace(schema[:schema.index(",")], "id long")
+        tables = [stored(rows.select("_row", "text").mapInArrow(_scan(runs), schema), "contamination") for runs in parts]
+        whole = reduce(DataFrame.union, tables).groupBy(F.col("id").alias("_row")).agg(F.max("n_words").alias("n_words"), *(
+            F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "items")))
+        found = rows.join(whole, "_row")
+        placed = found.select("_row", "text", "hits").where(F.size("hits") > 0).mapInArrow(_place, "_row long, spans array<struct<start: long, end: long>>")
+        found = found.drop("text").join(placed, "_row", "left").withColumn("spans", F.coalesce("spans", F.array().cast(placed.schema["spans"].dataType)))
+    return found.select(F.col("id").alias(id_col), "n_words", F.size("hits").cast("long").alias("n_hit"),
                            F.array_sort("items").alias("items"), F.array_sort("spans").alias("spans"))
 
 
@@ -124,11 +148,11 @@ def without_contamination(docs: DataFrame, items: DataFrame, text_col: str = "te
     """The rows of ``docs`` without any hit word, with all their columns."""
     place = docs.columns.index(text_col)
 
-    def clean(runs: tuple[tuple[str, int, tuple[str, ...]], ...]):
+    def clean(runs: Runs):
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton = _automaton(runs) if runs else None
+            finder = _finder(runs)
             for batch in batches:
-                yield batch.filter(pa.array([not automaton or next(automaton.iter(_folded(text.translate(_FOLD).split())), None) is None
+                yield batch.filter(pa.array([next(finder.find(text.translate(_FOLD).split()), None) is None
                                              for text in texts_of(batch.column(place))], pa.bool_()))
         return scan
 

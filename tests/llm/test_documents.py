@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnkit.llm import entropy_coding, secrets, token_counts, token_files, toxicity
+from churnkit.llm import decontamination, entropy_coding, secrets, token_counts, token_files, toxicity
 from churnkit.llm.decontamination import find_contamination, without_contamination
 from churnkit.llm.line_quality import judge_lines, keep_content, train_line_model
 from churnkit.llm.mixing import mix, mix_documents
@@ -109,7 +109,9 @@ def test_links_inside_a_large_templated_family_are_found(spark):
     assert {r.id: r.component_id for r in found.collect()} == dict(enumerate(linked.argmax(axis=1).tolist()))
 
 
-def test_contamination_equals_a_window_by_window_search(spark, docs, rows, nothing):
+@pytest.mark.parametrize("size", [3_000_000, 60])
+def test_contamination_equals_a_window_by_window_search(spark, docs, rows, nothing, size, monkeypatch):
+    monkeypatch.setattr(decontamination, "AUTOMATON", size)  # the smaller one takes several automata
     passage = " ".join(rows[20][1].split()[7:25])
     items = [(1, passage.upper()), (2, "one, TWO!"), (3, None), (4, "..."), (None, "changed"), (1, passage)]
     found = find_contamination(docs, spark.createDataFrame(items, "item_id int, text string"))
@@ -137,6 +139,16 @@ def test_contamination_equals_a_window_by_window_search(spark, docs, rows, nothi
     assert find_contamination(nothing, spark.createDataFrame([], "item_id int, text string")).count() == 0
 
 
+def test_contamination_of_rows_with_null_or_repeated_ids(spark, monkeypatch):
+    texts = [(None, "one two three"), (None, "none"), (1, "four five six"), (1, "one two three four five six"), (1, None)]
+    docs, items = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(7, "one two three"), (8, "four five six")], "item_id int, text string")
+    expected = [(None, 3, 3, ["7"], [(0, 13)]), (None, 1, 0, [], []), (1, 3, 3, ["8"], [(0, 13)]), (1, 6, 6, ["7", "8"], [(0, 27)]), (1, 0, 0, [], [])]
+    for size in (3_000_000, 20):
+        monkeypatch.setattr(decontamination, "AUTOMATON", size)
+        found = [(r.doc_id, r.n_words, r.n_hit, r["items"], [tuple(s) for s in r.spans]) for r in find_contamination(docs, items).collect()]
+        assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_mix_meets_targets_and_takes_no_document_more_than_twice(docs, rows, nothing):
     found = {r.doc_id: r for r in mix_documents(docs, block=64).collect()}
     sizes = {d: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for d, t, *_ in rows}
