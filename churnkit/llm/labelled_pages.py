@@ -36,7 +36,15 @@ _OTHER = [
     "<div role='navigation'><a href='/'>Top</a></div>", "<div role='complementary'><p>See also</p></div>", "<div role='banner'>Site</div>", "<div role='contentinfo'>Imprint</div>", "<button>Press</button>", "<div class='popup modal overlay'><p>Stay with us</p></div>",
 ]
 
+#: Boxes whose names say nothing about what is in them.
+_BOXES = ["div", "div class='{}'", "div id='{}'", "div class='row {}'", "div class='container'", "section class='{}'", "center"]
+_SENTENCES = [
+    "It rained all day in the north, and the river rose by a metre.", "People moved their cars to higher ground.", "Nobody had expected so many guests!", "What happens next is not yet clear.",
+    "The council will decide on the plan in spring, after two more hearings.", "She had worked there for eleven years when the mill closed.", "Prices fell again.", "The old bridge stays open, he said.",
+]
+
 _ITEM = re.compile("<li.*?</li>")
+_TEXT = re.compile("((?:<p|<div|<span|<footer)(?: [^>]*)?>)[^<]+<")
 
 
 def _marked(html: str, label: int, times: int) -> str:
@@ -61,3 +69,29 @@ def labelled_pages(n: int = 240) -> list[str]:
         box = draw.choice(["{}", "<div>{}</div>", "<div class='wrapper container'>{}</div>", "<div id='page'><div class='row'>{}</div></div>"])
         pages.append(f"<html><body data-content='0'>{box.format(''.join([*around[:cut], body, *around[cut:]]))}</body></html>")
     return pages
+
+
+def unnamed_pages(n: int = 500) -> list[str]:
+    """``n`` pages on which no tag or name, only the text itself, tells where the article is."""
+    draw = random.Random(8)
+
+    def box(html: str, label: str = "") -> str:
+        start = draw.choice(_BOXES).format("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)))
+        return f"<{start}{label}>{html}</{start.split()[0]}>"
+
+    pages = []
+    for _ in range(n):
+        story = [draw.choice(["<h1>Rain again</h1>", "<h2>A quiet year</h2>"])]
+        story += [f"<p>{' '.join(draw.choices(_SENTENCES, k=draw.choice([1, 1, 2, 3, 6])))}</p>" for _ in range(draw.randint(1, 6))]
+        html = "".join(_marked(p, 1, 1) for p in [*story, *draw.choices(_CONTENT, k=draw.randint(0, 2))])
+        for _ in range(draw.choice([0, 0, 1, 2, 3])):
+            html = box(html)
+        # Half of what surrounds it has as much to say as the article.
+        around = [_TEXT.sub(lambda m: f"{m[1]}{' '.join(draw.choices(_SENTENCES, k=draw.randint(1, 4)))}<", p) if draw.random() < 0.5 else p
+                  for p in draw.sample(_OTHER, draw.randint(0, 4))]
+        around = [_marked(p, 0, draw.randint(1, 8)) for p in around]
+        links = "".join(f"<li><a href='/{k}'>{draw.choice(['Story', 'More news', 'Sport and games', 'The week'])}</a></li>" for k in range(draw.randint(2, 9)))
+        around += [box(f"<ul>{links}</ul>", " data-content='0'")] * draw.randint(0, 1)
+        cut = draw.randint(0, len(around))
+        pages.append(f"<html><body data-content='0'>{''.join([*around[:cut], html, *around[cut:]])}</body></html>")
+    return pages

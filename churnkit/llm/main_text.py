@@ -4,6 +4,10 @@ Every element is either content or not.  What it looks like speaks for one or
 the other, and so does its parent: an element mostly is what its parent is.
 One pass of messages up the tree and one down give each element's probability
 of being content, exactly.  The weights are learnt from labelled pages.
+
+Tags and names settle most pages.  Where they show no content at all, a second
+set of weights also takes into account how much text an element holds, whether
+it reads like sentences and how much of it is links.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.labelled_pages import labelled_pages
+from churnkit.llm.labelled_pages import labelled_pages, unnamed_pages
 from churnkit.llm.storage import read_table
 
 ROUNDS = 200
@@ -34,6 +38,9 @@ _IN_HEAD = frozenset("html head base basefont bgsound link meta title script sty
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = frozenset("ul ol dl table tbody thead div article section main aside nav header footer form body blockquote".split())
 _NAME = re.compile("[a-z]+")
+#: Begins the features that depend on an element's text.
+_OF_TEXT = "text: "
+_SENTENCE = re.compile(r"[.!?…。！？][\"'”»)]*(\s|$)")
 
 
 class Tree(NamedTuple):
@@ -46,8 +53,11 @@ class Tree(NamedTuple):
 
 
 class _Builder(HTMLParser):
-    def __init__(self) -> None:
+    """``labelled``: ``data-content`` holds the labels of a training page; elsewhere it is an attribute like any other."""
+
+    def __init__(self, labelled: bool) -> None:
         super().__init__(convert_charrefs=True)
+        self.labelled = labelled
         self.tree = Tree([-1], [("page",)], [False], [-1], [])
         self.open, self.silent, self.block = [("", 0)], 0, 0
 
@@ -75,7 +85,7 @@ class _Builder(HTMLParser):
                 self.handle_data(" ")
             return
         names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAME.findall(v.lower())]
-        known = dict(attrs).get("data-content")
+        known = dict(attrs).get("data-content") if self.labelled else None
         tree, parent = self.tree, self.open[-1][1]
         tree.parent.append(parent)
         tree.features.append((f"<{tag}>", f"{self.open[-1][0]} {tag}", *names))
@@ -106,10 +116,35 @@ class _Builder(HTMLParser):
             self.tree.pieces.append((self.open[-1][1], self.block, data))
 
 
-def parse(html: str) -> Tree:
-    builder = _Builder()
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...`` is a comment up to the next ``>`` or the end, whatever it says."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+
+def _text_features(tree: Tree) -> None:
+    """Add to each block element what its own text is like, inline elements included."""
+    texts: dict[int, list[str]] = {}
+    linked: dict[int, int] = {}
+    for element, _, text in tree.pieces:
+        in_link = False
+        while tree.inline[element]:
+            in_link |= tree.features[element][0] == "<a>"
+            element = tree.parent[element]
+        texts.setdefault(element, []).append(text)
+        linked[element] = linked.get(element, 0) + in_link * len(text.strip())
+    for element, parts in texts.items():
+        text = " ".join("".join(parts).split())
+        if text:
+            named = "named" if len(tree.features[element]) > 2 else "plain"
+            tree.features[element] += (f"{_OF_TEXT}length {(len(text) > 25) + (len(text) > 150)}", f"{_OF_TEXT}{'links' if 2 * linked[element] > len(text) else 'words'}",
+                                       f"{_OF_TEXT}{named} {'sentence' if len(text) > 25 and _SENTENCE.search(text) else 'phrase'}")
+
+
+def parse(html: str, labelled: bool = False) -> Tree:
+    builder = _Builder(labelled)
     builder.feed(html)
     builder.close()
+    _text_features(builder.tree)
     return builder.tree
 
 
@@ -170,11 +205,11 @@ def infer(forest: Forest, model: TreeModel) -> tuple[np.ndarray, np.ndarray]:
     return np.exp(belief - _log_sum(belief)[:, None]), pair
 
 
-def train(pages: list[str], rounds: int = ROUNDS) -> TreeModel:
+def train(pages: list[str], rounds: int = ROUNDS, with_text: bool = False) -> TreeModel:
     """Maximum likelihood on pages whose elements carry ``data-content`` 1 or 0, which holds for those inside too."""
-    trees = [parse(p) for p in pages]
+    trees = [parse(p, labelled=True) for p in pages]
     truth = np.array([t for tree in trees for t in tree.truth])
-    names = {n: i for i, n in enumerate(sorted({f for t in trees for own in t.features for f in own}))}
+    names = {n: i for i, n in enumerate(sorted({f for t in trees for own in t.features for f in own if with_text or not f.startswith(_OF_TEXT)}))}
     forest = _forest(trees, names)
     known = truth[forest.owner] >= 0
     child = np.flatnonzero((forest.parent >= 0) & (truth >= 0) & (truth[forest.parent] >= 0))
@@ -199,18 +234,31 @@ def default_model() -> TreeModel:
     return train(labelled_pages())
 
 
-def main_texts(pages: list[str], model: TreeModel) -> list[str]:
-    """The content blocks of each page, in order, joined by an empty line."""
-    trees, out, at = [parse(p) for p in pages], [], 0
-    content = infer(_forest(trees, model.names), model)[0][:, 1] > 0.5
+@cache
+def text_model() -> TreeModel:
+    """For pages on which tags and names show no content."""
+    return train([*labelled_pages(), *unnamed_pages()], with_text=True)
+
+
+def _content(trees: list[Tree], model: TreeModel) -> Iterator[str]:
+    content, at = infer(_forest(trees, model.names), model)[0][:, 1] > 0.5, 0
     for tree in trees:
         blocks: dict[int, list[str]] = {}
         for element, block, text in tree.pieces:
             if content[at + element]:
                 blocks.setdefault(block, []).append(text)
         texts = (" ".join("".join(parts).split()) for parts in blocks.values())
-        out.append("\n\n".join(t for t in texts if t))
+        yield "\n\n".join(t for t in texts if t)
         at += len(tree.parent)
+
+
+def main_texts(pages: list[str], *models: TreeModel) -> list[str]:
+    """The content blocks of each page, in order, joined by an empty line; each model takes the pages left without any by those before it."""
+    trees, out = [parse(p) for p in pages], [""] * len(pages)
+    for model in models:
+        left = [i for i, text in enumerate(out) if not text and trees[i].pieces]
+        for i, text in zip(left, _content([trees[i] for i in left], model) if left else (), strict=True):
+            out[i] = text
     return out
 
 
@@ -220,7 +268,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
     White space inside a block becomes one space.  NULL, empty and wholly
     boilerplate pages give an empty text.
     """
-    model = model or default_model()
+    models = (model,) if model else (default_model(), text_model())
     pages = pages.drop(text_col) if text_col != html_col else pages
     place = pages.columns.index(html_col)
 
@@ -228,7 +276,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
         for batch in batches:
             for at in range(0, batch.num_rows, PAGES):
                 some = batch.slice(at, PAGES)
-                texts = main_texts([h or "" for h in some.column(place).to_pylist()], model)
+                texts = main_texts([h or "" for h in some.column(place).to_pylist()], *models)
                 yield pa.record_batch([*(c for i, c in enumerate(some.columns) if i != place), pa.array(texts, pa.string())],
                                       [*(n for n in some.schema.names if n != html_col), text_col])
 

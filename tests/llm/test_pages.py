@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from churnkit.llm.main_text import _forest, default_model, extract_main_text, infer, main_texts, parse
+from churnkit.llm.main_text import _forest, default_model, extract_main_text, infer, main_texts, parse, text_model
 from churnkit.llm.url_trust import host_ranks, judge_urls
 
 
@@ -31,6 +31,25 @@ def test_a_head_ends_where_the_page_begins_without_its_tags():
     assert [text for *_, text in parse(start + "\nBare text").pieces] == ["\nBare text"]
 
 
+STORY = "<h1>Rain again</h1><p>It rained all day in the north.</p><p>People moved their cars, and <a href=/x>some</a> stayed.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"""<body><div class="navbar"><a href=/>Home</a> <a href=/b>News</a></div><div class="container"><div class="row"><div class="col-8">{STORY}</div>
+        <div class="col-4"><ul><li><a href=/1>One story</a></li><li><a href=/2>Two stories</a></li></ul></div></div></div><div class="footer">Imprint</div></body>""",
+    f'<body><div id="wrap"><div class="page-body">{STORY}</div></div></body>',
+    f"<html><body>{STORY}</body></html>",
+])
+def test_the_article_is_found_in_boxes_without_telling_names(page):
+    assert main_texts([page], default_model(), text_model()) == ["Rain again\n\nIt rained all day in the north.\n\nPeople moved their cars, and some stayed."]
+
+
+def test_odd_markup_is_no_obstacle():
+    pages = ['<article><h1>A</h1><p data-content="Some text">First <a data-content="7" href=/x>text</a> here.</p></article>',
+             "<article><p>One.</p><![foo[ x ]]><p>Two.</p><![ x ]><p>Three.</p></article><![if", "<![endif]-->", "<!", "</", "<a b='"]
+    assert main_texts(pages, default_model())[:2] == ["A\n\nFirst text here.", "One.\n\nTwo.\n\nThree."]
+
+
 def test_messages_give_exact_marginals():
     model, tree = default_model(), parse("<article><p>a<b>b</b></p><div class=ad>c</div></article>")
     forest = _forest([tree], model.names)
