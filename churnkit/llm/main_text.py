@@ -5,8 +5,8 @@ the other, and so does its parent: an element mostly is what its parent is.
 One pass of messages up the tree and one down give each element's probability
 of being content, exactly.  The weights are learnt from labelled pages.
 
-Tags and names settle most pages.  Where they show no content at all, a second
-set of weights also takes into account how much text an element holds, whether
+Tags and names settle most pages.  Where they show no box with content in it, a
+second set of weights also takes into account how much text an element holds, whether
 it reads like sentences and how much of it is links.
 """
 
@@ -236,29 +236,35 @@ def default_model() -> TreeModel:
 
 @cache
 def text_model() -> TreeModel:
-    """For pages on which tags and names show no content."""
+    """For pages on which tags and names show no box of content."""
     return train([*labelled_pages(), *unnamed_pages()], with_text=True)
 
 
-def _content(trees: list[Tree], model: TreeModel) -> Iterator[str]:
-    content, at = infer(_forest(trees, model.names), model)[0][:, 1] > 0.5, 0
+def _content(trees: list[Tree], model: TreeModel) -> Iterator[tuple[str, bool]]:
+    """Each page's content blocks, and whether any box of blocks is content."""
+    forest, at = _forest(trees, model.names), 0
+    content = infer(forest, model)[0][:, 1] > 0.5
+    frame = np.array([own[0] in ("page", "<html>", "<body>") for t in trees for own in t.features])
+    boxed = content & content[forest.parent] & ~frame[forest.parent] & (forest.parent >= 0) & (forest.inline == 0)
     for tree in trees:
         blocks: dict[int, list[str]] = {}
         for element, block, text in tree.pieces:
             if content[at + element]:
                 blocks.setdefault(block, []).append(text)
         texts = (" ".join("".join(parts).split()) for parts in blocks.values())
-        yield "\n\n".join(t for t in texts if t)
+        yield "\n\n".join(t for t in texts if t), bool(boxed[at:at + len(tree.parent)].any())
         at += len(tree.parent)
 
 
 def main_texts(pages: list[str], *models: TreeModel) -> list[str]:
-    """The content blocks of each page, in order, joined by an empty line; each model takes the pages left without any by those before it."""
+    """The content blocks of each page, in order, joined by an empty line; each model takes the pages on which those before it found no box of content."""
     trees, out = [parse(p) for p in pages], [""] * len(pages)
+    left = [i for i, tree in enumerate(trees) if tree.pieces]
     for model in models:
-        left = [i for i, text in enumerate(out) if not text and trees[i].pieces]
-        for i, text in zip(left, _content([trees[i] for i in left], model) if left else (), strict=True):
-            out[i] = text
+        found = list(_content([trees[i] for i in left], model)) if left else []
+        for i, (text, _) in zip(left, found, strict=True):
+            out[i] = text or out[i]
+        left = [i for i, (_, boxed) in zip(left, found, strict=True) if not boxed]
     return out
 
 
