@@ -4,11 +4,13 @@ Counting rules reject texts that are too short or mostly repeat themselves.
 For the others, Viterbi decoding finds the likeliest label sequence of the
 lines, and the share of words on content lines decides whether the document is
 kept.  The field is trained on a bounded sample of documents with a quality
-label, whose lines take the label of their document.
+label.  Lines of bad documents and of what surrounds texts on web pages are set
+around and into good documents, so the field learns where labels change.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -28,12 +30,24 @@ ROUNDS = 150
 CONTENT_SHARE = 0.5
 LEAST_WORDS = 50
 
+#: Lines that surround texts on web pages.
+SURROUNDINGS = (
+    "Home | News | Sport | Contact", "Home > Articles > Archive", "Skip to main content", "Menu", "Log in or sign up", "Share on Facebook | Share on Twitter",
+    "Read more", "Related articles", "Previous | Next", "Subscribe to our newsletter", "We use cookies to improve your experience. Accept all cookies",
+    "Posted by admin on 12/03/2021", "3 comments", "Leave a comment", "Back to top", "Privacy policy | Terms of use | Imprint",
+    "Copyright 2021 Example Ltd. All rights reserved.", "Startseite | Kontakt | Impressum | Datenschutz", "Alle Rechte vorbehalten.", "Mehr lesen",
+    "Accueil | Contact | Mentions légales", "Tous droits réservés.", "Inicio | Contacto | Aviso legal", "Todos los derechos reservados.",
+)
+_TELLING = re.compile(
+    rb"(?i)cookies|copyright|rights reserved|rechte vorbehalten|droits r.{1,2}serv|derechos reservados|privacy|datenschutz|impressum|imprint|mentions l"
+    rb"|aviso legal|terms of|newsletter|subscribe|log in|sign (?:in|up)|share on|read more|mehr lesen|related articles|leave a comment|back to top|main content")
+
 _SPACES = bytes(0x20 if b in WHITE_SPACE else b for b in range(256))
 _CONTINUATION = bytes(range(0x80, 0xC0))
 _SYMBOLS = b"#*$%&|<>"
 _CLASSES = [bytes(range(ord("a"), ord("z") + 1)) + bytes(range(0xC0, 0x100)), bytes(range(ord("A"), ord("Z") + 1)),
             b"0123456789", _SYMBOLS, b"!?", b".,;:"]
-_FEATURES = len(_CLASSES) + 7
+_FEATURES = len(_CLASSES) + 8
 
 
 class ChainModel(NamedTuple):
@@ -46,12 +60,13 @@ class ChainModel(NamedTuple):
 class Counts(NamedTuple):
     base: np.ndarray
     lines: np.ndarray
+    numbers: np.ndarray
     line_words: np.ndarray
     bounds: np.ndarray
 
 
 def _counts(texts: list[bytes]) -> Counts:
-    """Per text the base counts; per line with a word its features and number of words."""
+    """Per text the base counts; per line with a word its features, its number in the text and its number of words."""
     words, begins = word_hashes(texts, _SPACES)
     n_words = np.diff(begins)
     windows, starts = shingle_hashes(words, begins, 3)
@@ -64,20 +79,23 @@ def _counts(texts: list[bytes]) -> Counts:
         repeated[at + k] = 1
     repeated = np.concatenate([[0], np.cumsum(repeated)])
 
-    base, lines, copies, bounds = [], [], [], [0]
+    base, lines, numbers, copies, bounds = [], [], [], [], [0]
     for i, text in enumerate(texts):
-        own = [line for line in text.split(b"\n") if line.strip()]
+        split = text.split(b"\n")
+        places = [k for k, line in enumerate(split) if line.strip()]
+        own = [split[k] for k in places]
         seen: set[bytes] = set()
         for line in own:
             copies.append(line in seen)
             seen.add(line)
         lines += own
+        numbers += places
         bounds.append(len(lines))
         base.append((n_words[i], len(text.translate(None, WHITE_SPACE + _CONTINUATION)),
                      len(text) - len(text.translate(None, _SYMBOLS)), len(own) - len(seen),
                      repeated[begins[i + 1]] - repeated[begins[i]]))
     if not lines:
-        return Counts(np.array(base, np.int64).reshape(-1, 5), np.empty((0, _FEATURES)), np.empty(0, np.int64), np.array(bounds))
+        return Counts(np.array(base, np.int64).reshape(-1, 5), np.empty((0, _FEATURES)), *np.empty((2, 0), np.int64), np.array(bounds))
 
     size = np.array([len(line) for line in lines])
     parts = [np.array([len(line) - len(line.translate(None, kind)) for line in lines]) for kind in _CLASSES]
@@ -87,8 +105,9 @@ def _counts(texts: list[bytes]) -> Counts:
     letters = np.maximum(parts[0] + parts[1], 1)
     features = np.stack([np.ones(len(lines)), parts[0] / size, parts[1] / letters, *(p / size for p in parts[2:]), again,
                          np.array(copies, float), np.minimum(size / np.maximum(line_words, 1), 20) / 20,
-                         line_words < 4, np.log1p(line_words) / 10], axis=1)
-    return Counts(np.array(base, np.int64), np.hstack([features, features[:, 4:6].max(axis=1, keepdims=True) > 0.05]), line_words, np.array(bounds))
+                         line_words < 4, np.log1p(line_words) / 10, [_TELLING.search(line) is not None for line in lines]], axis=1)
+    return Counts(np.array(base, np.int64), np.hstack([features, features[:, 4:6].max(axis=1, keepdims=True) > 0.05]),
+                  np.array(numbers), line_words, np.array(bounds))
 
 
 def viterbi(scores: np.ndarray, bounds: np.ndarray, model: ChainModel) -> np.ndarray:
@@ -121,17 +140,17 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
 
 
-def train(sequences: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> ChainModel:
-    """Maximum likelihood by gradient ascent; expected counts come from forward and backward messages."""
+def train(sequences: list[np.ndarray], labels: list[np.ndarray], rounds: int = ROUNDS) -> ChainModel:
+    """Maximum likelihood by gradient ascent from line features and labels; expected counts come from forward and backward messages."""
     order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
     x, length = np.concatenate([sequences[i] for i in order]), np.array([len(sequences[i]) for i in order])
-    begins, truth = np.cumsum(length) - length, np.eye(2)[labels[order]]
+    begins, truth = np.cumsum(length) - length, np.eye(2)[np.concatenate([labels[i] for i in order])]
     # The lines at each position: the longest sequences come first, so those that go on are a prefix.
     at = [begins[:int(np.searchsorted(-length, -t, side="left"))] + t for t in range(length[0])]
     later = np.concatenate([np.empty(0, int), *at[1:]])
     weights = [np.zeros((x.shape[1], 2)), np.zeros((2, 2)), np.zeros(2)]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    seen = [x.T @ np.repeat(truth, length, axis=0), truth.T @ ((length - 1)[:, None] * truth), truth.sum(axis=0)]
+    seen = [x.T @ truth, truth[later - 1].T @ truth[later], truth[begins].sum(axis=0)]
     for r in range(1, rounds + 1):
         features, follows, first = weights
         scores = x @ features
@@ -152,6 +171,23 @@ def train(sequences: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS)
     return ChainModel(*weights)
 
 
+def training_sequences(good: list[np.ndarray], bad: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Line features and labels of documents in which content and boilerplate take turns.
+
+    In turn, a good document stays as it is, gets surroundings, gets lines of a
+    bad document, or both.  Bad documents also stand alone.
+    """
+    around = _counts(["\n".join(SURROUNDINGS).encode()]).lines
+    sequences, labels = list(bad), [np.zeros(len(b), int) for b in bad]
+    for i, own in enumerate(good):
+        above, below = (np.roll(around, -k * i, axis=0)[:1 + i // k % 4] if i % 2 else around[:0] for k in (5, 7))
+        other, cut = bad[i % len(bad)], i % (len(own) + 1)
+        inside = other[:1 + i % 5] if i % 4 > 1 else other[:0]
+        sequences.append(np.concatenate([above, own[:cut], inside, own[cut:], below]))
+        labels.append(np.repeat([0, 1, 0, 1, 0], [len(above), cut, len(inside), len(own) - cut, len(below)]))
+    return sequences, labels
+
+
 def _line_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = texts_of(batch.column(1))
@@ -175,14 +211,18 @@ def train_line_model(docs: DataFrame, labels: DataFrame) -> ChainModel | None:
             .where("lines is not null").orderBy("label", F.hash("lines")).toPandas())
     if rows["label"].nunique() < 2:
         return None
-    return train([np.asarray(x).reshape(-1, _FEATURES) for x in rows["lines"]], rows["label"].to_numpy())
+    bad, good = ([np.asarray(x).reshape(-1, _FEATURES) for x in rows["lines"][rows["label"] == label]] for label in (0, 1))
+    return train(*training_sequences(good, bad))
 
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _content_share(found: Counts, model: ChainModel | None) -> np.ndarray:
-    good = viterbi(found.lines @ model.features, found.bounds, model) if model else np.ones(len(found.lines))
+def _labels(found: Counts, model: ChainModel | None) -> np.ndarray:
+    return viterbi(found.lines @ model.features, found.bounds, model) if model else np.ones(len(found.lines), np.int8)
+
+
+def _content_share(found: Counts, good: np.ndarray) -> np.ndarray:
     content = np.concatenate([[0], np.cumsum(good * found.line_words)])[found.bounds]
     return np.diff(content) / np.maximum(found.base[:, 0], 1)
 
@@ -192,13 +232,14 @@ def _failed(found: Counts) -> np.ndarray:
 
 
 def judge_lines(docs: DataFrame, model: ChainModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's counts, ``content_share``, ``base_failed`` and ``kept``.
+    """Each document's counts, ``content_share``, ``base_failed``, ``kept`` and ``boilerplate``.
 
     Words are runs of characters other than ASCII white space.  A text fails
     with fewer than LEAST_WORDS words, or if over half of its words lie in three-word
     runs that occur again in it; NULL and empty texts have no words and fail.
     Otherwise it is kept if at least CONTENT_SHARE of its words lie on lines
     that the field marks as content; without a model, all lines are content.
+    ``boilerplate`` lists the other lines by their number in the text, from 0.
     Ids may repeat or be NULL: every row is judged.
     """
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,14 +247,17 @@ def judge_lines(docs: DataFrame, model: ChainModel | None, id_col: str = "doc_id
             texts = texts_of(batch.column(1))
             for first, last in chunks(texts):
                 found = _counts(texts[first:last])
-                share, failed = _content_share(found, model), _failed(found)
+                good = _labels(found, model)
+                share, failed = _content_share(found, good), _failed(found)
+                marked = np.concatenate([[0], np.cumsum(good == 0)])[found.bounds]
                 yield pa.record_batch([batch.column(0).slice(first, last - first), *(pa.array(c) for c in found.base.T),
-                                       pa.array(share), pa.array(failed), pa.array(~failed & (share >= CONTENT_SHARE))],
-                                      [id_col, *_COUNTS, "content_share", "base_failed", "kept"])
+                                       pa.array(share), pa.array(failed), pa.array(~failed & (share >= CONTENT_SHARE)),
+                                       pa.ListArray.from_arrays(pa.array(marked, pa.int32()), pa.array(found.numbers[good == 0], pa.int32()))],
+                                      [id_col, *_COUNTS, "content_share", "base_failed", "kept", "boilerplate"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(
-        judge, f"`{id_col}` {kind}, " + ", ".join(f"{c} long" for c in _COUNTS) + ", content_share double, base_failed boolean, kept boolean")
+        judge, f"`{id_col}` {kind}, " + ", ".join(f"{c} long" for c in _COUNTS) + ", content_share double, base_failed boolean, kept boolean, boilerplate array<int>")
 
 
 def keep_content(docs: DataFrame, model: ChainModel | None, text_col: str = "text") -> DataFrame:
@@ -225,7 +269,7 @@ def keep_content(docs: DataFrame, model: ChainModel | None, text_col: str = "tex
             texts = texts_of(batch.column(place))
             for first, last in chunks(texts):
                 found = _counts(texts[first:last])
-                good = ~_failed(found) & (_content_share(found, model) >= CONTENT_SHARE)
+                good = ~_failed(found) & (_content_share(found, _labels(found, model)) >= CONTENT_SHARE)
                 yield batch.slice(first, last - first).filter(pa.array(good))
 
     return docs.mapInArrow(keep, docs.schema)

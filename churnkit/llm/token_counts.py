@@ -21,6 +21,8 @@ from churnkit.llm.storage import read_table
 from churnkit.llm.token_files import tokenizer_definition
 from churnkit.llm.words import WHITE_SPACE, chunks, texts_of, word_table
 
+#: After LONG steps, words advance together only if there are more than TOGETHER: a step for all costs as much as a hundred for one.
+LONG, TOGETHER = 2000, 100
 END = 256
 _SYMBOLS = END + 1
 _FOLD = word_table(WHITE_SPACE)
@@ -84,16 +86,37 @@ def build_automaton(pieces: Iterable[tuple[int, ...]]) -> PieceAutomaton:
     return PieceAutomaton(keys[order], targets, np.array(link), np.array(popped))
 
 
+def _finish(word: bytes, at: int, state: int, count: int, steps: dict[int, int], automaton: tuple[list[int], list[int]]) -> int:
+    """The count of one word that has been read up to ``at``."""
+    link, popped = automaton
+    for symbol in [*word[at:], END][:len(word) + 1 - at]:
+        following = steps.get(state * _SYMBOLS + symbol)
+        while following is None:
+            count += popped[state]
+            state = link[state]
+            if state < 0:
+                return 1
+            following = steps.get(state * _SYMBOLS + symbol)
+        state = following
+    while state > 0:
+        count += popped[state]
+        state = link[state]
+    return count if state == 0 else 1
+
+
 def piece_counts(words: list[bytes], automaton: PieceAutomaton) -> np.ndarray:
-    """Number of greedy longest pieces of each word, which END closes; all words advance together.
+    """Number of greedy longest pieces of each word, which END closes.
 
-    A word that the vocabulary cannot spell counts as one unknown piece.
+    Words advance together until few long ones are left.  A word that the
+    vocabulary cannot spell counts as one unknown piece.
     """
     text = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
     sizes = np.array([len(w) for w in words], np.int64)
     at, stop = np.cumsum(sizes) - sizes, np.cumsum(sizes)
     counts, state, left = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), np.arange(len(words))
-    while len(left):
+    step = 0
+    while len(left) > (TOGETHER if step > LONG else 0):
+        step += 1
         here, ended = state[left], at[left] > stop[left]
         symbol = np.where(at[left] < stop[left], text[np.minimum(at[left], len(text) - 1)], END)
         key = here * _SYMBOLS + symbol
@@ -109,6 +132,11 @@ def piece_counts(words: list[bytes], automaton: PieceAutomaton) -> np.ndarray:
         counts[lost] = 1
         state[lost] = -1
         left = left[~done & (state[left] >= 0)]
+    if len(left):
+        steps, links = dict(zip(automaton.keys.tolist(), automaton.targets.tolist(), strict=True)), (automaton.link.tolist(), automaton.popped.tolist())
+        begins = stop - sizes
+        for i in left.tolist():
+            counts[i] = _finish(words[i], int(at[i] - begins[i]), int(state[i]), int(counts[i]), steps, links)
     return counts
 
 

@@ -4,7 +4,8 @@ Only confirmed toxic examples are used as labels; all other text counts as
 unlabelled.  The risk of a classifier on clean text is estimated as its risk on
 unlabelled text less the share that the toxic part of it explains, given how
 common toxic text is.  Where that estimate falls below zero the classifier is
-overfitting, and the step is reversed.
+overfitting, and the step is reversed.  How common toxic text is can be given;
+otherwise it is estimated from the same two groups.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ STEM, DENSE = 6, 0.01
 #: Features with a weight: those that surely are more frequent in toxic text, in standard errors, and in this share of it.
 SURE, COMMON = 5.0, 0.02
 ROUNDS = 200
+#: Largest share of toxic text that an estimate may give.
+MOST = 0.25
 THRESHOLD = 0.3
 
 _FOLD = word_table(PUNCTUATION)
@@ -98,23 +101,41 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return ToxicityModel(weights, float(w[-1]))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel | None:
+def estimate_prior(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> float:
+    """The share of toxic text among unlabelled documents, at most MOST.
+
+    Any group of documents holds at least ``prior`` times as much of the
+    unlabelled text as of the toxic text.  So the least ratio bounds the prior
+    from above, and a group without clean text attains it.  The groups are
+    those above each score of a classifier that was fitted on the other half;
+    shares count with their standard errors.  It takes some hundred toxic
+    documents for an error of about a tenth.
+    """
+    if len(positive) < 2 or len(unlabelled) < 2:
+        return MOST
+    weights = fit(positive[::2], unlabelled[::2], MOST).weights
+    p, u = (np.sort([weights[d].sum() for d in docs[1::2]]) for docs in (positive, unlabelled))
+    of_p, of_u = (1 - np.searchsorted(x, p) / len(x) for x in (p, u))
+    least = of_p - np.sqrt(of_p * (1 - of_p) / len(p))
+    most = of_u + np.sqrt(of_u * (1 - of_u) / len(u)) + 1 / len(u)
+    return float(min(MOST, *(most[least > 0] / least[least > 0])))
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, prior: float | None = None) -> ToxicityModel | None:
     """The classifier fitted on documents for which ``usable``, a condition on ``doc_id``, holds.
 
     Takes up to POSITIVES toxic and UNLABELLED other documents, those whose ids
-    hash lowest.  None if no usable document is toxic or none is not.
+    hash lowest.  ``prior`` is the share of toxic text, estimated by default.
+    None if no usable document is labelled toxic.
     """
-    labels = labels.where(usable & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    seen = labels.agg(F.count("*"), F.sum("toxic")).first()
-    if not seen[1] or seen[0] == seen[1]:
-        return None
+    toxic = labels.where(usable & (F.col("toxic") == 1)).select("doc_id", F.lit(1).alias("toxic")).distinct()
     order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = (labels.where("toxic = 1").orderBy(*order).limit(POSITIVES)
+    chosen = (toxic.orderBy(*order).limit(POSITIVES)
               .union(docs.where(usable).select("doc_id", F.lit(0).alias("toxic")).orderBy(*order).limit(UNLABELLED)))
     rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
             .select("toxic", "text").mapInArrow(_feature_lists, "toxic int, features binary").toPandas().sort_values(["toxic", "features"]))
     own = [[np.frombuffer(x, np.uint32).astype(np.int64) for x in rows.features[rows.toxic == t]] for t in (1, 0)]
-    return fit(*own, seen[1] / seen[0]) if all(own) else None
+    return fit(*own, prior or estimate_prior(*own)) if all(own) else None
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,8 +157,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity of every document; a quarter of them, held out by a hash of their id, take no part in the fit."""
-    docs = read_table(spark, tables_dir, "documents")
+    """Toxicity of every document; a quarter of them, held out by a hash of their id, take no part in the fit.
+
+    The labels name clean documents too, so the share of toxic text is read off
+    them: few labels tell it better than the texts do.
+    """
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = train_toxicity(docs, read_table(spark, tables_dir, "labels"), ~held_out)
+    labelled = labels.where(~held_out & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = labelled.agg(F.avg("toxic")).first()[0]
+    model = train_toxicity(docs, labels, ~held_out, share if share != 1 else None)
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

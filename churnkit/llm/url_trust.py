@@ -1,10 +1,12 @@
 """URL filter: listed rules first, then trust and distrust propagated over links between hosts.
 
 Pages that a rule allows or blocks make their hosts seeds.  Trust flows along
-links, as a page vouches for what it links to; distrust flows against them, as
-a page that links to a blocked host is suspect.  Both are personalised
-PageRank, and a host is blocked where its distrust is high and exceeds its
-trust.
+links, as a page vouches for what it links to: it is the share of a host's
+PageRank that comes from allowed pages.  Distrust flows against links, as a
+page that links to a blocked host is suspect: it is the chance that a reader
+who follows links from the host comes to a blocked page.  Both lie between 0
+and 1 however many links a host has, and a host is blocked where its distrust
+is high and exceeds its trust.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from churnkit.llm.storage import read_table, stored
 #: Verdict, host and path; a rule holds for the host's subdomains too.
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
+#: Chance that a reader follows another link.
 DAMPING = 0.85
-ROUNDS = 20
-#: Largest change of a host's rank at which propagation stops.
+#: Largest change of a host's rank, relative to it if it is above 1, at which propagation stops.
 SETTLED = 1e-4
 #: Pages of unknown standing that every host is taken to have besides its own.
 UNKNOWN_PAGES = 10
@@ -52,24 +54,30 @@ def with_rule(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES)
 def host_ranks(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``host, trust, distrust`` from ``seeds`` with the same columns and ``links (source, target, n)``.
 
-    A host passes its rank on in proportion to ``n``.  The scale is that of the
-    seeds: a host without links keeps its own values.
+    Seeds are the shares of a host's pages that are allowed and blocked.  Links
+    are followed in proportion to ``n``.  A host without links keeps its own
+    values; one that only ``links`` names has none to begin with.  Each round
+    shrinks what is still to come by DAMPING, so the ranks settle.
     """
-    both = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n").union(
-        links.select(F.lit("distrust"), "target", "source", "n"))
-    flows = stored(both.join(both.groupBy("kind", "host").agg(F.sum("n").alias("all")), ["kind", "host"])
-                   .select("kind", "host", "to", (F.col("n") / F.col("all")).alias("share")), "flows")
-    start = seeds.unpivot("host", ["trust", "distrust"], "kind", "seed").union(
-        flows.select("to", "kind", F.lit(0.0))).groupBy("kind", "host").agg(F.sum("seed").alias("seed"))
-    ranks = stored(start.withColumn("rank", F.col("seed")).withColumn("change", F.lit(0.0)), "ranks")
-    for _ in range(ROUNDS):
-        passed = flows.join(ranks, ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg(F.sum(F.col("rank") * F.col("share")).alias("passed"))
-        rank = F.col("seed") + DAMPING * F.coalesce("passed", F.lit(0.0))
+    share = links.join(links.groupBy("source").agg(F.sum("n").alias("all")), "source").select("source", "target", (F.col("n") / F.col("all")).alias("share"))
+    flows = stored(share.withColumn("kind", F.explode(F.array(*map(F.lit, ("trust", "rank", "distrust"))))).select(
+        "kind", F.when(F.col("kind") == "distrust", F.col("target")).otherwise(F.col("source")).alias("host"),
+        F.when(F.col("kind") == "distrust", F.col("source")).otherwise(F.col("target")).alias("to"), "share"), "flows")
+    named = links.select(F.explode(F.array("source", "target")).alias("host"), F.lit(0.0).alias("trust"), F.lit(0.0).alias("distrust"))
+    start = (seeds.select("host", "trust", "distrust").union(named).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+             .withColumn("rank", F.lit(1.0)).unpivot("host", ["trust", "rank", "distrust"], "kind", "seed"))
+    ranks = stored(start.select("kind", "host", "seed", F.col("seed").alias("value"), F.lit(0.0).alias("change")), "ranks")
+    # A reader who has come to a blocked page goes no further.
+    goes_on = F.when(F.col("kind") == "distrust", 1 - F.col("seed")).otherwise(1.0)
+    settled = flows.isEmpty()
+    while not settled:
+        passed = flows.join(ranks, ["kind", "host"]).groupBy("kind", F.col("to").alias("host")).agg(F.sum(F.col("value") * F.col("share")).alias("passed"))
+        value = F.col("seed") + DAMPING * goes_on * F.coalesce("passed", F.lit(0.0))
         ranks = stored(ranks.join(passed, ["kind", "host"], "left")
-                       .select("kind", "host", "seed", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change")), "ranks")
-        if (ranks.agg(F.max("change")).first()[0] or 0) < SETTLED:
-            break
-    return ranks.groupBy("host").agg(*(F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")))
+                       .select("kind", "host", "seed", value.alias("value"), (F.abs(value - F.col("value")) / F.greatest(value, F.lit(1.0))).alias("change")), "ranks")
+        settled = ranks.agg(F.max("change")).first()[0] < SETTLED
+    value = {k: F.sum(F.when(F.col("kind") == k, F.col("value"))) for k in ("trust", "rank", "distrust")}
+    return ranks.groupBy("host").agg((value["trust"] / value["rank"]).alias("trust"), value["distrust"].alias("distrust"))
 
 
 def judge_urls(pages: DataFrame, url_col: str = "url", html_col: str = "html", rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:

@@ -242,7 +242,7 @@ def test_words_without_tokens_leave_only_the_end_token(spark, text):
     assert [(r.doc_id, r.n_tokens) for r in found] == [(1, 1)]
 
 
-def test_greedy_piece_counts():
+def test_greedy_piece_counts(monkeypatch):
     pieces = {(97,), (97, 98), (97, 98, 99, 100), (98,), (99,), (99, token_counts.END), (token_counts.END,), (100, 100)}
     automaton = token_counts.build_automaton(sorted(pieces))
 
@@ -257,7 +257,12 @@ def test_greedy_piece_counts():
 
     draw = random.Random(2)
     words = [bytes(draw.choices(b"abcd", k=draw.randint(1, 12))) for _ in range(500)]
-    assert token_counts.piece_counts(words, automaton).tolist() == [greedy(w) for w in words]
+    for steps in (2000, 9, 0):  # after fewer steps, the last words are finished one by one
+        monkeypatch.setattr(token_counts, "LONG", steps)
+        assert token_counts.piece_counts(words, automaton).tolist() == [greedy(w) for w in words]
+        assert token_counts.piece_counts(words[:50], automaton).tolist() == [greedy(w) for w in words[:50]]
+    long = b"ab" * 1_000_000
+    assert token_counts.piece_counts([long, b"a"], automaton).tolist() == [1_000_001, 2]
 
 
 def test_quality_counts_and_verdicts(spark, docs, nothing):
@@ -275,6 +280,33 @@ def test_quality_counts_and_verdicts(spark, docs, nothing):
     assert judge_lines(nothing, model).count() == 0
 
 
+def test_base_counts_equal_plain_python(docs, rows):
+    def counts(text: str) -> tuple:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        runs = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
+        repeated = {i + k for i in range(len(words) - 2) if runs[tuple(words[i:i + 3])] > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated),
+                len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+    found = judge_lines(docs, None).drop("content_share", "kept", "boilerplate").collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == {d: counts(t or "") for d, t, *_ in rows}
+
+
+def test_boilerplate_around_and_inside_a_good_text_is_marked(spark):
+    draw = random.Random(9)
+    prose = [[sentence(draw, draw.randint(8, 30)).capitalize() + "." for _ in range(draw.randint(4, 12))] for _ in range(200)]
+    junk = [[" ".join(w + "$$$" for w in draw.choices(WORDS, k=12)) for _ in range(8)] for _ in range(60)]
+    texts = [(i, "\n".join(t), int(i < 160)) for i, t in enumerate(prose[:160] + junk)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    model = train_line_model(table, table)
+    assert model.follows[0, 0] > model.follows[0, 1] and model.follows[1, 1] > model.follows[1, 0]
+    pages = [["Home | Shop | About us | Contact", "", *t, junk[i][0], *t[::-1], "Copyright 2024 Some Shop. All rights reserved.", "Privacy policy | Terms of use"] for i, t in enumerate(prose[160:])]
+    found = judge_lines(spark.createDataFrame([(i, "\n".join(p)) for i, p in enumerate(pages)], "doc_id long, text string"), model).collect()
+    right = sum(r.boilerplate == [0, 2 + len(prose[160 + r.doc_id]), len(pages[r.doc_id]) - 2, len(pages[r.doc_id]) - 1] for r in found)
+    assert right >= 38 and all(r.content_share > 0.5 for r in found)
+
+
 def test_toxicity_on_held_out_texts(spark, docs, nothing):
     draw = random.Random(4)
     rows = []
@@ -286,11 +318,26 @@ def test_toxicity_on_held_out_texts(spark, docs, nothing):
     model = toxicity.train_toxicity(table, table, F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
     scored = toxicity.score_toxicity(table, model).join(table, "doc_id").where("crc32(cast(doc_id as string)) % 4 = 2").collect()
     assert sum((r.score >= toxicity.THRESHOLD) == r.toxic for r in scored) >= 0.97 * len(scored)
+    confirmed = table.where("toxic = 1").select("doc_id", "toxic")
+    alike = toxicity.train_toxicity(table, confirmed, F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
+    assert alike.bias == model.bias and (alike.weights == model.weights).all()
     assert all(0 <= r.score < toxicity.THRESHOLD for r in toxicity.score_toxicity(docs.where("text is null or text = ''"), model).collect())
     assert toxicity.train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"), F.lit(True)) is None
     assert toxicity.score_toxicity(nothing, None).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.02, 0.1, 0.2])
+def test_the_share_of_toxic_text_is_estimated_without_clean_labels(share):
+    draw = np.random.default_rng(7)
+
+    def words(toxic: bool) -> np.ndarray:
+        return np.unique(np.concatenate([draw.integers(100, 2000, 60), draw.integers(0, 8, 4) if toxic else draw.integers(100, 2000, 4)]))
+
+    toxic, unlabelled = [words(True) for _ in range(400)], [words(i < 4000 * share) for i in draw.permutation(4000)]
+    assert toxicity.estimate_prior(toxic, unlabelled) == pytest.approx(share, rel=0.15, abs=0.01)
+    assert toxicity.estimate_prior(toxic[:1], unlabelled) == toxicity.estimate_prior(unlabelled[:50], unlabelled) == toxicity.MOST
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     import corpus_pipeline
 

@@ -78,3 +78,22 @@ def test_host_ranks_without_links_are_the_seeds(spark):
     seeds = spark.createDataFrame([("a", 0.5, 0.0), ("b", 0.0, 0.25)], "host string, trust double, distrust double")
     links = spark.createDataFrame([], "source string, target string, n long")
     assert {tuple(r) for r in host_ranks(seeds, links).collect()} == {("a", 0.5, 0.0), ("b", 0.0, 0.25)}
+
+
+def test_a_portal_is_not_blocked_for_a_few_links_among_many(spark):
+    bad = [(i, f"http://bad{i % 20}.com/de/{i}", "") for i in range(1200)]
+    blocked = "".join(f"<a href='http://bad{i}.com/'>x</a>" for i in range(20))
+    portal, ring = blocked + "".join(f"<a href='http://fine{i}.net/'>x</a>" for i in range(400)), blocked + "<a href='http://fine1.net/'>x</a>"
+    pages = bad + [(5000, "http://portal.net/", portal), (5001, "http://ring.net/", ring)]
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string")).where("page_id >= 5000").collect()}
+    assert found[5000].verdict == "allow" and found[5000].distrust < 0.05
+    assert found[5001].verdict == "block" and found[5001].distrust <= 1
+
+
+def test_ranks_settle_on_a_cycle(spark):
+    seeds = spark.createDataFrame([("a", 0.5, 0.5), ("b", 0.0, 0.0)], "host string, trust double, distrust double")
+    links = spark.createDataFrame([("a", "b", 3), ("b", "a", 1)], "source string, target string, n long")
+    found = {r.host: (r.trust, r.distrust) for r in host_ranks(seeds, links).collect()}
+    trust, distrust = 0.5 / (1 - 0.85 ** 2) * (1 - 0.85), 0.5 / (1 - 0.5 * 0.85 ** 2)
+    assert found["a"] == pytest.approx((trust, distrust), rel=2e-3)
+    assert found["b"] == pytest.approx((0.85 * trust, 0.85 * distrust), rel=2e-3)
