@@ -10,7 +10,6 @@ around and into good documents, so the field learns where labels change.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -38,10 +37,14 @@ SURROUNDINGS = (
     "Copyright 2021 Example Ltd. All rights reserved.", "Startseite | Kontakt | Impressum | Datenschutz", "Alle Rechte vorbehalten.", "Mehr lesen",
     "Accueil | Contact | Mentions légales", "Tous droits réservés.", "Inicio | Contacto | Aviso legal", "Todos los derechos reservados.",
 )
-_TELLING = re.compile(
-    rb"(?i)cookies|copyright|rights reserved|rechte vorbehalten|droits r.{1,2}serv|derechos reservados|privacy|datenschutz|impressum|imprint|mentions l"
-    rb"|aviso legal|terms of|newsletter|subscribe|log in|sign (?:in|up)|share on|read more|mehr lesen|related articles|leave a comment|back to top|main content")
+#: Phrases that tell such lines, in lower case.
+TELLING = (
+    "cookies", "copyright", "rights reserved", "rechte vorbehalten", "droits réservés", "derechos reservados", "privacy", "datenschutz", "impressum",
+    "imprint", "mentions légales", "aviso legal", "terms of", "newsletter", "subscribe", "log in", "sign in", "sign up", "share on", "read more",
+    "mehr lesen", "related articles", "leave a comment", "back to top", "main content",
+)
 
+_PHRASES = [phrase.encode() for phrase in TELLING]
 _SPACES = bytes(0x20 if b in WHITE_SPACE else b for b in range(256))
 _CONTINUATION = bytes(range(0x80, 0xC0))
 _SYMBOLS = b"#*$%&|<>"
@@ -65,6 +68,11 @@ class Counts(NamedTuple):
     bounds: np.ndarray
 
 
+def _tells(text: bytes) -> bool:
+    folded = text.lower()
+    return any(phrase in folded for phrase in _PHRASES)
+
+
 def _counts(texts: list[bytes]) -> Counts:
     """Per text the base counts; per line with a word its features, its number in the text and its number of words."""
     words, begins = word_hashes(texts, _SPACES)
@@ -79,7 +87,7 @@ def _counts(texts: list[bytes]) -> Counts:
         repeated[at + k] = 1
     repeated = np.concatenate([[0], np.cumsum(repeated)])
 
-    base, lines, numbers, copies, bounds = [], [], [], [], [0]
+    base, lines, numbers, copies, telling, bounds = [], [], [], [], [], [0]
     for i, text in enumerate(texts):
         split = text.split(b"\n")
         places = [k for k, line in enumerate(split) if line.strip()]
@@ -90,6 +98,7 @@ def _counts(texts: list[bytes]) -> Counts:
             seen.add(line)
         lines += own
         numbers += places
+        telling += map(_tells, own) if _tells(text) else [False] * len(own)
         bounds.append(len(lines))
         base.append((n_words[i], len(text.translate(None, WHITE_SPACE + _CONTINUATION)),
                      len(text) - len(text.translate(None, _SYMBOLS)), len(own) - len(seen),
@@ -105,7 +114,7 @@ def _counts(texts: list[bytes]) -> Counts:
     letters = np.maximum(parts[0] + parts[1], 1)
     features = np.stack([np.ones(len(lines)), parts[0] / size, parts[1] / letters, *(p / size for p in parts[2:]), again,
                          np.array(copies, float), np.minimum(size / np.maximum(line_words, 1), 20) / 20,
-                         line_words < 4, np.log1p(line_words) / 10, [_TELLING.search(line) is not None for line in lines]], axis=1)
+                         line_words < 4, np.log1p(line_words) / 10, telling], axis=1)
     return Counts(np.array(base, np.int64), np.hstack([features, features[:, 4:6].max(axis=1, keepdims=True) > 0.05]),
                   np.array(numbers), line_words, np.array(bounds))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnkit.llm.storage import numbered, read_table, stored
+from churnkit.llm.storage import read_table, stored
 
 WEIGHTS = (3, 1, 2)
 #: Words of the mix as a share of all words, and the most a source may be repeated.
@@ -91,12 +91,13 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     row counts as a document, also if its id is NULL or repeats.  The order
     depends on ids, and on texts where they are NULL, so reruns agree.
     """
-    return _mixed_rows(docs, F.monotonically_increasing_id(), id_col, text_col, source_col, weights, share, repeats, block).drop("row")
+    return _mixed_rows(docs, F.monotonically_increasing_id(), id_col, text_col, source_col, weights, share, repeats, block).select(
+        id_col, "size", "source_size", "target", "taken", F.size("slots").cast("long").alias("copies"), "slot")
 
 
 def _mixed_rows(docs: DataFrame, row: Column, id_col: str, text_col: str, source_col: str, weights: tuple[float, ...] = WEIGHTS,
                 share: float = SHARE, repeats: float = REPEATS, block: int = BLOCK) -> DataFrame:
-    """``mix_documents`` with ``row``, which tells the rows of ``docs`` apart."""
+    """``mix_documents`` with ``row``, which tells the rows of ``docs`` apart, and for each copy of a row its place: ``slots`` and ``key``."""
     key = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit("mix"), text_col)).otherwise(F.xxhash64(F.lit("mix"), id_col))
     sized = stored(docs.select(row.alias("row"), key.alias("key"), F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.coalesce(
         F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")), "sizes")
@@ -111,16 +112,21 @@ def _mixed_rows(docs: DataFrame, row: Column, id_col: str, text_col: str, source
     heads = (F.col("begin") >= F.col("block") * block) & (F.col("words") > start)
     taken = (pieces.join(mix_schedule(targets, block), ["place", "block"])
              .select("row", "slot", F.greatest(F.least(stop, "words") - start, F.lit(0)).alias("n"), heads.alias("head"))
-             .groupBy("row").agg(F.sum("n").alias("taken"), F.sum(F.col("head").cast("long")).alias("copies"), F.min(F.when(F.col("n") > 0, F.col("slot"))).alias("slot")))
-    return placed.join(taken, "row", "left").select("row", F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
-                                                   F.coalesce("copies", F.lit(0)).alias("copies"), "slot")
+             .groupBy("row").agg(F.sum("n").alias("taken"), F.sort_array(F.collect_list(F.when(F.col("head"), F.col("slot")))).alias("slots"), F.min(F.when(F.col("n") > 0, F.col("slot"))).alias("slot")))
+    return placed.join(taken, "row", "left").select("row", "key", F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                                                   F.coalesce("slots", F.array().cast("array<long>")).alias("slots"), "slot")
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mix as whole documents: each row of ``docs`` as often as the mix takes it, with all its columns."""
-    rows = numbered(docs, "numbered")
-    copies = _mixed_rows(rows, F.col("_row"), id_col, text_col, source_col).where("copies > 0").select(F.col("row").alias("_row"), F.expr("sequence(1, copies)").alias("_copies"))
-    return rows.join(copies.hint("shuffle_hash"), "_row").withColumn("_copy", F.explode("_copies")).select(*docs.columns)
+    """The mix as whole documents: each row of ``docs`` as often as the mix takes it, with all its columns.
+
+    Rows are in the order of the schedule, so a written table holds the mix in
+    that order, from its first file to its last.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    fields = rows.select("row", F.col(f"doc.{id_col}").alias("id"), F.col(f"doc.{text_col}").alias("text"), F.col(f"doc.{source_col}").alias("source"))
+    copies = _mixed_rows(fields, F.col("row"), "id", "text", "source").select("row", "key", F.explode("slots").alias("slot"))
+    return rows.join(copies.hint("shuffle_hash"), "row").repartitionByRange("slot", "key").sortWithinPartitions("slot", "key").select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.plans.workspace import output_root
@@ -27,5 +27,11 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
 
 
+def place_in_files() -> Column:
+    """Orders the rows of a table read from Parquet as they were written."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    return F.shiftleft(part, 40) + F.col("_metadata.row_index")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")

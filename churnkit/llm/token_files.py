@@ -1,4 +1,4 @@
-"""Token files: documents as token ids in id order, compressed by an entropy coder.
+"""Token files: documents as token ids in a given order, compressed by an entropy coder.
 
 A file is a Parquet table with one row per segment of whole documents.  The row
 holds the segment's frequency table, the documents' ids and lengths, and
@@ -18,7 +18,7 @@ from unicodedata import is_normalized
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer, pre_tokenizers
@@ -162,13 +162,15 @@ def _segment(shard: int, number: int, ids: list[int], lengths: list[int], tokens
     return pa.record_batch([pa.array([v], f.type) for v, f in zip(row, _SCHEMA, strict=True)], schema=_SCHEMA)
 
 
-def write_tokens(docs: DataFrame, path: str, definition: str, end: int = END, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Encode every whole text and write token files to ``path``, in ascending order of the integer id.
+def write_tokens(docs: DataFrame, path: str, definition: str, end: int = END, id_col: str = "doc_id", text_col: str = "text",
+                 place: Column | None = None) -> None:
+    """Encode every whole text and write token files to ``path``, in ascending order of ``place``, by default the integer id.
 
     ``definition`` is the JSON text of a byte-level tokenizer that lower-cases,
     drops white space and parts letters and digits from signs.
     Each document ends with token ``end``; NULL and empty texts have only that
-    one.  NULL ids come first, and rows may repeat.  No rows give no segments.
+    one.  NULL places come first, and rows may repeat; those at one place are
+    in the order of a hash of their text.  No rows give no segments.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, shard, number = _word_tokens(definition, end), TaskContext.get().partitionId(), 0
@@ -187,8 +189,9 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end: int = END, id
         if ids:
             yield _segment(shard, number, ids, lengths, np.concatenate(tokens))
 
-    (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-     .repartitionByRange("id").sortWithinPartitions("id").mapInArrow(encode, _DDL).write.parquet(path))
+    ident, order = F.col(id_col).cast("long"), ["place", F.xxhash64("text")]
+    (docs.select(ident.alias("id"), F.col(text_col).cast("string").alias("text"), (ident if place is None else place).alias("place"))
+     .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, _DDL).write.parquet(path))
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,10 +236,10 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def tokenize(docs: DataFrame, definition: str) -> DataFrame:
-    """Write ``docs`` as token files in the shared folder and return each document's place and checksum from them."""
+def tokenize(docs: DataFrame, definition: str, place: Column | None = None) -> DataFrame:
+    """Write ``docs`` as token files in the shared folder, by id or ``place``, and return each document's place and checksum from them."""
     path = new_folder(docs.sparkSession, "tokens")
-    write_tokens(docs, path, definition)
+    write_tokens(docs, path, definition, place=place)
     return read_tokens(docs.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 

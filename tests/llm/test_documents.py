@@ -21,7 +21,7 @@ from churnkit.llm.decontamination import find_contamination, without_contaminati
 from churnkit.llm.line_quality import judge_lines, keep_content, train_line_model
 from churnkit.llm.mixing import mix, mix_documents
 from churnkit.llm.near_duplicates import near_duplicates, one_of_each_group
-from churnkit.llm.storage import new_folder
+from churnkit.llm.storage import new_folder, place_in_files, stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, size string"
 WORDS = [a + b for a in "ka lo mi ne pu ra so ti".split() for b in "ba dé fo gu hi jo".split()]
@@ -164,6 +164,23 @@ def test_mix_meets_targets_and_takes_no_document_more_than_twice(docs, rows, not
     assert mix(docs).columns == docs.columns and mix_documents(nothing).count() == 0
 
 
+def test_token_files_hold_the_mix_in_the_order_of_its_schedule(spark):
+    draw = random.Random(10)
+    rows = [(i, sentence(draw, draw.randint(300, 900)), "abc"[i % 3], "kept", "kept") for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row string, slot string").repartition(4)
+    path, definition = new_folder(spark, "tokens"), token_files.tokenizer_definition("word_bpe_49k.json")
+    mixed = stored(mix(docs), "mix")
+    assert mixed.columns == docs.columns
+    token_files.write_tokens(mixed, path, definition, place=place_in_files())
+    order = [r.doc_id for r in token_files.read_tokens(spark, path).orderBy("start").collect()]
+    plan = {r.doc_id: r for r in mix_documents(docs).collect()}
+    assert Counter(order) == {d: r.copies for d, r in plan.items() if r.copies}
+    first = [plan[d].slot for d in dict.fromkeys(order)]
+    assert sum(a <= b + 1 for a, b in zip(first, first[1:], strict=False)) > 0.9 * len(first)
+    # The rarest source has an eighth of the slots or more, so any 16 slots, of about seven documents each, hold it.
+    assert all(len({"abc"[d % 3] for d in order[i:i + 120]}) == 3 for i in range(0, len(order) - 120, 10))
+
+
 def test_rows_with_null_or_repeated_ids_are_documents_too(spark):
     draw = random.Random(8)
     texts = [sentence(draw, 50) for _ in range(4)]
