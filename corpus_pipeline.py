@@ -13,7 +13,7 @@ from churnkit.llm.decontamination import without_contamination
 from churnkit.llm.line_quality import keep_content, train_line_model
 from churnkit.llm.mixing import mix
 from churnkit.llm.near_duplicates import one_of_each_group
-from churnkit.llm.storage import read_table, stored
+from churnkit.llm.storage import place_in_files, read_table, stored
 from churnkit.llm.token_files import tokenize, tokenizer_definition
 
 
@@ -38,8 +38,8 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files and return each document's place in them."""
-    return tokenize(docs, tokenizer_definition("word_bpe_49k.json"))
+    """Write token files in the order of the mix, which is that of the table's files, and return each document's place in them."""
+    return tokenize(docs, tokenizer_definition("word_bpe_49k.json"), place_in_files())
 
 
 STAGES = [
