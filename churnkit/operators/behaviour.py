@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from churnkit.functions import (flag, id_bucket, is_clean_user, on_page, page_is, utc_day_number, utc_hour,
                                 utc_week_number, week_start)
 from churnkit.operators.cleaning import select_events
+from churnkit.operators.equal_rows import row_hashes, rows_by_hash
 from churnkit.operators.features import user_labels
 from churnkit.spec import DEFAULT_SPEC, FEATURE_COLUMNS, LogSpec
 
@@ -292,8 +293,13 @@ def cohort_action_rates(rates: DataFrame, spec: LogSpec = DEFAULT_SPEC) -> DataF
 
 
 def duplicate_events(df: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (NULL = NULL, NaN = NaN) with their size."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    """Groups of rows equal in every column (NULL = NULL, NaN = NaN) with their size.
+
+    Hashes are counted first; only rows whose hash repeats are compared whole.
+    """
+    repeated = (row_hashes(df, df.columns).groupBy("row_hash").agg(F.count(F.lit(1)).alias("n_rows"))
+                .where(F.col("n_rows") > 1).select("row_hash"))
+    return (rows_by_hash(df, df.columns, repeated).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
             .where(F.col("n_copies") > 1))
 
 

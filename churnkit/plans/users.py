@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import behaviour, cleaning, features
 from churnkit.operators.scores import usable_scores
-from churnkit.plans.workspace import write_table
+from churnkit.plans.workspace import output_root, write_table
 from churnkit.sources import read_events, read_feed_lines, read_table
 from churnkit.spec import DEFAULT_SPEC
 from churnkit.streaming.feed_stream import distinct_events, user_activity, valid_stream
@@ -208,6 +208,7 @@ def cohort_action_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows stored more than once, with copy counts."""
+    output_root(spark)  # a local session gets its checkpoint folder here
     return behaviour.duplicate_events(read_events(spark, tables_dir))
 
 
