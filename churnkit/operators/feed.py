@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnkit.operators.equal_rows import row_hashes, rows_by_hash
 from churnkit.spec import LOG_COLUMNS, LOG_FIELDS
 
 REQUIRED_FIELDS = ("userId", "ts", "page")
@@ -118,28 +119,27 @@ def infer_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .withColumn("in_log_schema", F.col("log_type").isNotNull()))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> object:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def new_distinct_events(candidates: DataFrame, log: DataFrame) -> DataFrame:
     """Distinct candidate events equal (all 18 fields, NULL = NULL) to no log row.
 
-    The candidates are few.  Their ``ts`` range becomes a scan filter on the
-    log (Parquet row groups outside it are skipped), then a semi-join on
-    (userId, ts) against the candidates' keys cuts the log down; adaptive
-    execution broadcasts the small key side, so the log is not shuffled.  The
-    final anti-join runs between two small inputs.
+    The candidates' ``ts`` range becomes a scan filter on the log (Parquet row
+    groups outside it are skipped).  Of the log rows left, only hashes are
+    shuffled, to find those that may equal a candidate; one aggregation then
+    compares these few with the candidates exactly and drops repeats.
     """
-    cand = candidates.select(*LOG_COLUMNS).distinct()
+    cand = candidates.select(*LOG_COLUMNS)
     ts = F.col("ts")
     lo, hi, has_null = cand.agg(F.min(ts), F.max(ts), F.max(ts.isNull())).collect()[0]
+    if has_null is None:
+        return cand
     window = F.lit(False)
     if lo is not None:
         window = window | ts.between(lo, hi)
     if has_null:
         window = window | ts.isNull()
-    keys = cand.select("userId", "ts").distinct()
-    nearby = log.where(window)
-    near = nearby.join(keys, _null_safe_on(nearby, keys, ("userId", "ts")), "left_semi")
-    return cand.join(near, _null_safe_on(cand, near, LOG_COLUMNS), "left_anti")
+    nearby = log.select(*LOG_COLUMNS).where(window)
+    shared = row_hashes(nearby, LOG_COLUMNS).intersect(row_hashes(cand, LOG_COLUMNS))
+    known = rows_by_hash(nearby, LOG_COLUMNS, shared)
+    both = cand.withColumn("in_log", F.lit(False)).unionByName(known.withColumn("in_log", F.lit(True)))
+    return (both.groupBy(*LOG_COLUMNS).agg(F.max("in_log").alias("in_log"))
+            .where(~F.col("in_log")).select(*LOG_COLUMNS))
