@@ -101,7 +101,8 @@ def merge_feed_once(spark: SparkSession, tables_dir: str, record_ledger: bool =
         return 0
     batch = _write_batch(spark, tables_dir, "feed_batch", _parsed_batch(fresh))
     valid = batch.where(F.col("outcome") == "valid").select(*LOG_COLUMNS)
-    added = new_distinct_events(valid, merged_log(spark, tables_dir))
+    known = read_events(spark, tables_dir).select(*LOG_COLUMNS).unionByName(appended_events(spark, tables_dir))
+    added = new_distinct_events(valid, known)
     path = new_run(spark, tables_dir, "feed_appended")
     added.write.mode("errorifexists").parquet(path)
     register_run(spark, tables_dir, "feed_appended", path)
