@@ -108,7 +108,10 @@ class UserFeatureState:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` target: merge the batch's valid events and upsert users."""
         attempt = uuid.uuid4().hex
-        candidates = batch.select(*LOG_COLUMNS).distinct().checkpoint()
+        # Stored once, so that the lines are parsed once for all the steps below.
+        received = f"{self.path('received')}/batch={batch_id}-{attempt}"
+        batch.select(*LOG_COLUMNS).write.parquet(received)
+        candidates = self.spark.read.schema(LOG_SCHEMA).parquet(received)
         added = new_distinct_events(candidates, self.merged_log())
         self._append(added, "appended", batch_id, attempt)
 
