@@ -42,7 +42,9 @@ class Block(NamedTuple):
 
 def frequency_table(ids: np.ndarray) -> Table:
     """Frequencies of all tokens of ``ids``; each is at least 1, so every token can be coded."""
-    counts = np.bincount(ids)
+    counts = np.zeros(int(ids.max()) + 1 if len(ids) else 0, np.int64)
+    for at in range(0, len(ids), BLOCK):
+        counts += np.bincount(ids[at:at + BLOCK], minlength=len(counts))
     symbols = np.flatnonzero(counts)
     counts = counts[symbols]
     freq = counts * ((1 << PRECISION) - len(symbols)) // max(len(ids), 1) + 1

@@ -16,9 +16,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet and read again: cuts its lineage and survives lost executors."""
+    """``df`` written as Parquet and read again: cuts its lineage and survives lost executors.
+
+    Such tables hold whole texts and stay until the folder is cleared, so they are packed tightly.
+    """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

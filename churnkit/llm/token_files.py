@@ -199,20 +199,23 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
             table = Table(np.frombuffer(row["symbols"], np.uint32), np.frombuffer(row["freq"], np.uint32).astype(np.uint64))
-            lookup, tokens = slots(table), []
+            lookup, tokens, at = slots(table), np.empty(row["n_tokens"], "<u4"), 0
             for b in row["blocks"]:
                 if zlib.crc32(b["words"] + b["states"] + b["offsets"]) != b["crc32"]:
                     raise ValueError(f"shard {row['shard']}, segment {row['segment']}: a block is damaged")
-                tokens.append(decode_block(Block(b["n"], b["lanes"], np.frombuffer(b["words"], np.uint32), np.frombuffer(b["states"], np.uint64),
-                                                 np.frombuffer(b["offsets"], np.int64)), table, lookup=lookup))
-            data = np.concatenate(tokens).astype("<u4").tobytes()
+                tokens[at:at + b["n"]] = decode_block(Block(b["n"], b["lanes"], np.frombuffer(b["words"], np.uint32), np.frombuffer(b["states"], np.uint64),
+                                                            np.frombuffer(b["offsets"], np.int64)), table, lookup=lookup)
+                at += b["n"]
             ends = np.cumsum(row["lengths"])
             starts = ends - row["lengths"]
             for a in range(0, len(ends), 1000):
                 n = len(ends[a:a + 1000])
+                # The documents' tokens lie one after another: the column points at them and copies nothing.
+                offsets = (4 * (np.append(starts[a], ends[a:a + n]) - starts[a])).astype(np.int32)
+                own = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(tokens[starts[a]:ends[a + n - 1]])])
                 yield pa.record_batch([pa.array([row["shard"]] * n, pa.int32()), pa.array([row["segment"]] * n, pa.int32()),
                                        pa.array(row["ids"][a:a + n], pa.int64()), pa.array(starts[a:a + n]), pa.array(row["lengths"][a:a + n], pa.int64()),
-                                       pa.array([data[4 * x:4 * y] for x, y in zip(starts[a:a + n].tolist(), ends[a:a + n].tolist(), strict=True)], pa.binary())],
+                                       own],
                                       ["shard", "segment", "doc_id", "within", "n_tokens", "tokens"])
 
 
@@ -224,7 +227,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.schema(_DDL).parquet(path)
     before = Window.orderBy("shard", "segment").rowsBetween(Window.unboundedPreceding, -1)
-    places = files.select("shard", "segment", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))
+    # One small row per segment goes to the decoded documents, which thus stay where they are.
+    places = F.broadcast(files.select("shard", "segment", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before")))
     return (files.mapInArrow(_decode, "shard int, segment int, doc_id long, within long, n_tokens long, tokens binary")
             .join(places, ["shard", "segment"])
             .select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "tokens"))

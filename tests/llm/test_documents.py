@@ -228,6 +228,20 @@ def test_secrets_of_repeated_versions_and_of_null_ids(spark):
         assert all([(s.start, s.end) for s in r.secrets] == spans[r.doc_id] for r in found)
 
 
+def test_decoded_tokens_are_not_shuffled(spark):
+    path = new_folder(spark, "tokens")
+    token_files.write_tokens(spark.createDataFrame([(2, "two words"), (1, None)], "doc_id long, text string"), path, token_files.tokenizer_definition("word_bpe_49k.json"))
+    read = token_files.read_tokens(spark, path)
+    assert [(r.doc_id, r.start, len(r.tokens)) for r in read.orderBy("start").collect()] == [(1, 0, 4), (2, 1, 4 * read.where("doc_id = 2").first().n_tokens)]
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_stored_texts_are_packed_tightly(spark):
+    files = stored(spark.range(100).select(F.col("id").cast("string").alias("text")), "texts").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") or f.endswith(".zst.parquet") for f in files)
+
+
 def test_entropy_coding_round_trip():
     draw = np.random.default_rng(1)
     for n in (0, 1, 63, 64, 5000, 200_000):
